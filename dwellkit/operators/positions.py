@@ -94,25 +94,47 @@ def slot_positions(located: DataFrame, cfg: StayConfig) -> DataFrame:
     return _grid_means(means, F.col("_lon"), F.col("_lat"), cfg)
 
 
-def slot_positions_from_scope(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
-    """``slot_positions`` of the located observations, pre-aggregated before the join.
+def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
+    """Additive coordinate sums per user and slot: ``uid, slot, sum_lon, n_lon, sum_lat, n_lat``.
 
     Observations are first counted per ``(uid, poi_id, slot)`` -- a map-side
     combined aggregate -- so the join with the places carries at most one row
-    per key and slot however many sightings a hot device produces.  The
-    weighted sums then give exactly the means of the row-level join.
+    per key and slot however many sightings a hot device produces.  Sums of
+    disjoint sets of observations add up, which is what lets a stream keep
+    positions exact as late rows arrive.
     """
-    counts = (scoped.select("uid", "poi_id", floor_to_slot(F.col("stime"), cfg.slot_minutes).alias("slot"))
+    counts = (scoped.select("uid", "poi_id",
+                            floor_to_slot(F.col("stime"), cfg.slot_minutes).alias("slot"))
               .groupBy("uid", "poi_id", "slot").agg(F.count(F.lit(1)).alias("_n")))
     places = (region_places(pois, cfg)
               .select("uid", "poi_id",
                       F.when(valid_lon(F.col(LON)), F.col(LON)).alias("_x"),
                       F.when(valid_lat(F.col(LAT)), F.col(LAT)).alias("_y")))
-    joined = counts.join(places, ["uid", "poi_id"], "inner")
     n = F.col("_n")
-    sums = (joined.groupBy("uid", "slot")
-            .agg(F.sum(F.col("_x") * n).alias("_sx"),
-                 F.sum(F.when(F.col("_x").isNotNull(), n)).alias("_nx"),
-                 F.sum(F.col("_y") * n).alias("_sy"),
-                 F.sum(F.when(F.col("_y").isNotNull(), n)).alias("_ny")))
-    return _grid_means(sums, F.col("_sx") / F.col("_nx"), F.col("_sy") / F.col("_ny"), cfg)
+    return (counts.join(places, ["uid", "poi_id"], "inner")
+            .groupBy("uid", "slot")
+            .agg(F.sum(F.col("_x") * n).alias("sum_lon"),
+                 F.sum(F.when(F.col("_x").isNotNull(), n)).alias("n_lon"),
+                 F.sum(F.col("_y") * n).alias("sum_lat"),
+                 F.sum(F.when(F.col("_y").isNotNull(), n)).alias("n_lat")))
+
+
+def combine_sums(sums: DataFrame) -> DataFrame:
+    """Add up coordinate sums of the same user and slot (from several batches)."""
+    return (sums.groupBy("uid", "slot")
+            .agg(*[F.sum(c).alias(c) for c in ("sum_lon", "n_lon", "sum_lat", "n_lat")]))
+
+
+def positions_from_sums(sums: DataFrame, cfg: StayConfig) -> DataFrame:
+    """Slot positions from coordinate sums: the cell of the mean on each axis."""
+    return _grid_means(sums, F.col("sum_lon") / F.col("n_lon"),
+                       F.col("sum_lat") / F.col("n_lat"), cfg)
+
+
+def slot_positions_from_scope(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
+    """``slot_positions`` of the located observations, pre-aggregated before the join.
+
+    Same cells as ``slot_positions(locate_observations(...))``; the means
+    differ from a row-by-row average only by floating-point rounding.
+    """
+    return positions_from_sums(slot_sums(scoped, pois, cfg), cfg)

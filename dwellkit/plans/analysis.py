@@ -41,6 +41,19 @@ class StayAnalysis:
         self.observations = typed_observations(observations)
         self.pois = place_table(pois)
 
+    @classmethod
+    def from_stage(cls, name: str, df: DataFrame, cfg: StayConfig) -> "StayAnalysis":
+        """An analysis that starts from an already computed stage (such as ``stays``).
+
+        Only the stages downstream of ``name`` can be used.
+        """
+        analysis = cls.__new__(cls)
+        analysis.cfg = cfg
+        analysis.observations = None
+        analysis.pois = None
+        analysis.__dict__[name] = df
+        return analysis
+
     # -- positions -----------------------------------------------------------------
     @cached_property
     def scoped(self) -> DataFrame:

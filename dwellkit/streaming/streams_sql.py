@@ -1,0 +1,12 @@
+"""What the streams converge to, as DuckDB SQL: the batch results over all rows."""
+
+from __future__ import annotations
+
+from dwellkit.plans.analysis_sql import EXTRACT_STAYS_SQL, SLOT_POSITIONS_SQL
+from dwellkit.plans.monthly_sql import MONTHLY_HOME_WORK_FLOWS_SQL
+from dwellkit.sources.ingest_sql import INGEST_SIGHTINGS_SQL
+
+STREAM_INGEST_SIGHTINGS_SQL = INGEST_SIGHTINGS_SQL
+STREAM_SLOT_POSITIONS_SQL = SLOT_POSITIONS_SQL
+STREAM_STAYS_SQL = EXTRACT_STAYS_SQL
+STREAM_HOME_WORK_FLOWS_SQL = MONTHLY_HOME_WORK_FLOWS_SQL
