@@ -13,7 +13,6 @@ from dwellkit.config import StayConfig
 from dwellkit.functions.clock import daytime_seconds
 
 CELL = ["uid", "loncol", "latcol"]
-USER = Window.partitionBy("uid")
 
 
 def day_night_split(stays: DataFrame, cfg: StayConfig) -> DataFrame:
@@ -38,7 +37,7 @@ def cell_dwell(split: DataFrame) -> DataFrame:
 
 
 def _rank_by(measure: str):
-    return F.row_number().over(USER.orderBy(F.col(measure).desc(), "loncol", "latcol"))
+    return F.row_number().over(Window.partitionBy("uid").orderBy(F.col(measure).desc(), "loncol", "latcol"))
 
 
 def dwell_ranks(dwell: DataFrame) -> DataFrame:

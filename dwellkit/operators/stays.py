@@ -23,19 +23,26 @@ from pyspark.sql import functions as F
 from dwellkit.config import StayConfig
 from dwellkit.functions.clock import seconds_between
 
-USER = Window.partitionBy("uid")
-USER_TIME = USER.orderBy("stime")
-USER_RUNNING = USER_TIME.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 CELL = ["uid", "loncol", "latcol"]
 
 
+def user_time() -> Window:
+    """A user's rows in time order."""
+    return Window.partitionBy("uid").orderBy("stime")
+
+
+def user_running() -> Window:
+    """A user's rows up to and including the current one."""
+    return user_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def cell_changes(slots: DataFrame) -> DataFrame:
     """``statuschange``: 1 if the cell differs from the previous slot's, else 0; NULL first.
 
     Cells are compared as two integers.
     """
-    changed = ((F.col("loncol") != F.lag("loncol").over(USER_TIME))
-               | (F.col("latcol") != F.lag("latcol").over(USER_TIME)))
+    changed = ((F.col("loncol") != F.lag("loncol").over(user_time()))
+               | (F.col("latcol") != F.lag("latcol").over(user_time())))
     return slots.select("uid", "stime", "loncol", "latcol",
                         changed.cast("int").alias("statuschange"))
 
@@ -44,9 +51,9 @@ def run_ids(changes: DataFrame) -> DataFrame:
     """Add ``etime`` (the next slot's start) and ``statusrank`` (changes so far)."""
     return changes.select(
         "uid", "stime",
-        F.lead("stime").over(USER_TIME).alias("etime"),
+        F.lead("stime").over(user_time()).alias("etime"),
         "loncol", "latcol",
-        F.sum("statuschange").over(USER_RUNNING).alias("statusrank"),
+        F.sum("statuschange").over(user_running()).alias("statusrank"),
     )
 
 
@@ -68,7 +75,7 @@ def extract_stays(merged: DataFrame, cfg: StayConfig) -> DataFrame:
     duration = seconds_between(F.col("stime"), F.col("etime"))
     return (merged.select("uid", "stime", "etime", "loncol", "latcol", duration.alias("duration"))
             .filter(F.col("duration") >= F.lit(cfg.min_stay_seconds))
-            .withColumn("rank", F.row_number().over(USER_TIME)))
+            .withColumn("rank", F.row_number().over(user_time())))
 
 
 def detect_stays(slots: DataFrame, cfg: StayConfig) -> DataFrame:
