@@ -24,7 +24,8 @@ def day_night_split(stays: DataFrame, cfg: StayConfig) -> DataFrame:
     """
     day = daytime_seconds(F.col("stime"), F.col("duration"),
                           cfg.day_start_seconds, cfg.day_end_seconds, cfg.day_windows)
-    return (stays.select("uid", "stime", "etime", "loncol", "latcol", "duration")
+    keep = ["uid", "stime", "etime", "loncol", "latcol", "duration"]
+    return (stays.select(*keep, *[c for c in stays.columns if c == "rank"])
             .withColumn("day_seconds", day)
             .withColumn("night_seconds", F.col("duration") - F.col("day_seconds")))
 

@@ -1,10 +1,10 @@
 """Place labelling: home, then work among the remaining cells, then other.
 
 A cell gets at most one tag per user.  The step-by-step operators
-(``home_places`` ... ``all_places``) mirror the rules one at a time;
-``label_cells`` applies all three rules in one pass over the dwell table
-(three windows on ``uid``, no anti joins) and is what the products use.
-Both give the same places.
+(``home_places`` ... ``all_places``) apply the rules one at a time with
+joins; ``label_stays`` applies all three in one pass of windows keyed by
+``uid`` over the stays and is what the products use.  Both give the same
+places.
 
 Rules (thresholds are config parameters):
 
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
+from dwellkit.operators.dwell import day_night_split
 
 CELL = ["uid", "loncol", "latcol"]
 PLACE_COLUMNS = ["uid", "loncol", "latcol", "tag_type", "activity_tag"]
@@ -100,31 +101,48 @@ def all_places(homes: DataFrame, works: DataFrame, others: DataFrame) -> DataFra
     return homes.select(*cols).unionByName(works.select(*cols)).unionByName(others.select(*cols))
 
 
-def label_cells(dwell: DataFrame, profile: DataFrame, cfg: StayConfig) -> DataFrame:
-    """All three labelling rules in one pass over the dwell table.
+def label_stays(stays: DataFrame, cfg: StayConfig) -> DataFrame:
+    """All three labelling rules applied to the stay rows themselves.
 
-    ``profile`` is ``dwell.user_profile``.  Output: the dwell columns plus
-    ``rank_day`` and ``rank_night`` over all cells, ``work_rank`` (rank by
-    day seconds among non-home cells), ``other_rank`` (dense rank among
-    cells that are neither), and ``tag_type`` / ``activity_tag`` (NULL for
-    an unlabelled cell).  The joins and windows are all keyed by ``uid``, so
-    on dwell data partitioned by ``uid`` nothing shuffles.
+    ``stays`` is ``extract_stays`` output.  Every stay row gets its cell's
+    totals (``duration_day``, ``duration_night``), its user's coverage
+    (``days_count``, ``grids_count``, ``showdays_work``, ``eligible``), the
+    cell ranks and the cell's ``tag_type`` / ``activity_tag`` (NULL when
+    unlabelled); ``cell_row`` marks one row per cell.
+
+    Only windows partitioned by ``uid`` are used -- no joins and no second
+    pass over the stays -- so on stays partitioned by ``uid`` the whole
+    labelling runs inside the tasks that found the stays.  Ranks over stay
+    rows equal ranks over cells: ``dense_rank`` ordered by (measure, cell)
+    counts distinct cells.  A window partition holds one user's stays,
+    bounded by the slots of the period.
     """
+    cell = Window.partitionBy("uid", "loncol", "latcol")
+    cell_in_time = cell.orderBy("stime")
     user = Window.partitionBy("uid")
-    by_night = F.row_number().over(
-        user.orderBy(F.col("duration_night").desc(), "loncol", "latcol"))
-    by_day = F.row_number().over(
-        user.orderBy(F.col("duration_day").desc(), "loncol", "latcol"))
-    d = (dwell.select(*DWELL_COLUMNS)
-         .join(profile.select("uid", "days_count", "showdays_work", "eligible"), "uid", "inner")
-         .withColumn("rank_day", by_day)
-         .withColumn("rank_night", by_night))
+
+    def cell_rank(measure: Column, *part: str) -> Column:
+        return F.dense_rank().over(
+            Window.partitionBy("uid", *part).orderBy(measure.desc(), "loncol", "latcol"))
+
+    d = (day_night_split(stays, cfg)
+         .withColumn("duration_day", F.sum("day_seconds").over(cell))
+         .withColumn("duration_night", F.sum("night_seconds").over(cell))
+         .withColumn("cell_row", F.row_number().over(cell_in_time) == 1)
+         .withColumn("_dates", F.collect_set(F.to_date("stime")).over(user))
+         .withColumn("days_count", F.size("_dates").cast("long"))
+         .withColumn("showdays_work", F.size(F.filter("_dates", lambda x: F.dayofweek(x).between(2, 6)))
+                     .cast("long"))
+         .withColumn("grids_count", F.sum(F.col("cell_row").cast("long")).over(user))
+         .drop("_dates")
+         .withColumn("eligible", (F.col("days_count") >= cfg.min_days)
+                     & (F.col("grids_count") >= cfg.min_cells))
+         .withColumn("rank_day", cell_rank(F.col("duration_day")))
+         .withColumn("rank_night", cell_rank(F.col("duration_night"))))
     is_home = (F.col("eligible") & (F.col("rank_night") <= cfg.max_homes)
                & (F.col("duration_night") / F.col("days_count") >= cfg.home_seconds_per_day))
     d = d.withColumn("is_home", is_home)
-    work_rank = F.row_number().over(
-        Window.partitionBy("uid", "is_home").orderBy(F.col("duration_day").desc(), "loncol", "latcol"))
-    d = d.withColumn("work_rank", F.when(~F.col("is_home"), work_rank))
+    d = d.withColumn("work_rank", F.when(~F.col("is_home"), cell_rank(F.col("duration_day"), "is_home")))
     is_work = (F.col("eligible") & ~F.col("is_home") & (F.col("showdays_work") > 0)
                & (F.col("work_rank") <= cfg.max_works)
                & (F.try_divide(F.col("duration_day"), F.col("showdays_work"))
@@ -141,10 +159,23 @@ def label_cells(dwell: DataFrame, profile: DataFrame, cfg: StayConfig) -> DataFr
     activity_tag = (F.when(F.col("is_home"), _tag("H", F.col("rank_night")))
                     .when(F.col("is_work"), _tag("W", F.col("work_rank")))
                     .when(is_other, _tag("O", F.col("other_rank"))))
-    return d.select(*DWELL_COLUMNS, "rank_day", "rank_night", "work_rank", "other_rank",
+    return d.select("uid", "stime", "etime", "loncol", "latcol", "duration", "rank",
+                    "duration_day", "duration_night", "days_count", "grids_count",
+                    "showdays_work", "eligible", "cell_row",
+                    F.col("rank_day").cast("int").alias("rank_day"),
+                    F.col("rank_night").cast("int").alias("rank_night"),
+                    F.col("work_rank").cast("int").alias("work_rank"),
+                    F.col("other_rank").cast("int").alias("other_rank"),
                     tag_type.alias("tag_type"), activity_tag.alias("activity_tag"))
 
 
+def labelled_cells(labelled_stays: DataFrame) -> DataFrame:
+    """One row per user and cell of ``label_stays`` output."""
+    return (labelled_stays.filter(F.col("cell_row"))
+            .select(*DWELL_COLUMNS, "rank_day", "rank_night", "work_rank", "other_rank",
+                    "tag_type", "activity_tag"))
+
+
 def places_of(labelled: DataFrame, tag_type: str | None = None) -> DataFrame:
     """Labelled cells of ``label_cells`` output, optionally of one kind."""
     rows = labelled.filter(F.col("activity_tag").isNotNull())

@@ -56,6 +56,11 @@ def tag_stays(stays: DataFrame, places: DataFrame, index: DataFrame,
             .select(*cols))
 
 
+def index_stays(tagged_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``reindex`` to stays that already carry their ``activity_tag``."""
+    return tagged_rows.join(index, "uid").select(*TAGGED_COLUMNS, "duration")
+
+
 def stay_hours(tagged: DataFrame) -> DataFrame:
     """Start and end hour (``'00'``-``'23'``) and tag of each tagged stay."""
     return tagged.select("reindex", hour_text(F.col("stime")).alias("shour"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
 from dwellkit.operators import dwell, flows, places, positions, schedules, stays
+from dwellkit.sources.storage import durable
 from dwellkit.sources.tables import place_table, typed_observations
 
 
@@ -40,6 +41,7 @@ class StayAnalysis:
         self.cfg = cfg or StayConfig()
         self.observations = typed_observations(observations)
         self.pois = place_table(pois)
+        self._stored: set[str] = set()
 
     @classmethod
     def from_stage(cls, name: str, df: DataFrame, cfg: StayConfig) -> "StayAnalysis":
@@ -51,6 +53,7 @@ class StayAnalysis:
         analysis.cfg = cfg
         analysis.observations = None
         analysis.pois = None
+        analysis._stored = set()
         analysis.__dict__[name] = df
         return analysis
 
@@ -91,23 +94,39 @@ class StayAnalysis:
     # -- dwell and coverage --------------------------------------------------------
     @cached_property
     def split(self) -> DataFrame:
-        return dwell.day_night_split(self.stays, self.cfg)
+        return dwell.day_night_split(self.stays, self.cfg).drop("rank")
+
+    @cached_property
+    def labelled_stays(self) -> DataFrame:
+        """Stays with their cell totals, user coverage, cell ranks and tags (one pass)."""
+        return places.label_stays(self.stays, self.cfg)
+
+    @cached_property
+    def labelled(self) -> DataFrame:
+        """One row per user and cell: dwell, ranks and tag (NULL when unlabelled)."""
+        return places.labelled_cells(self.labelled_stays)
 
     @cached_property
     def dwell(self) -> DataFrame:
-        return dwell.cell_dwell(self.split)
+        return self.labelled.select(*places.DWELL_COLUMNS)
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return dwell.dwell_ranks(self.dwell)
+        return self.labelled.select(*places.DWELL_COLUMNS, "rank_day", "rank_night")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """``uid, days_count, grids_count, showdays_work, eligible``, one row per user."""
+        return (self.labelled_stays.filter(F.col("rank") == 1)
+                .select("uid", "days_count", "grids_count", "showdays_work", "eligible"))
 
     @cached_property
     def cells(self) -> DataFrame:
-        return dwell.cells_per_user(self.stays)
+        return self.profile.select("uid", "grids_count")
 
     @cached_property
     def days(self) -> DataFrame:
-        return dwell.days_per_user(self.stays)
+        return self.profile.select("uid", "days_count")
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -115,11 +134,8 @@ class StayAnalysis:
 
     @cached_property
     def weekdays(self) -> DataFrame:
-        return dwell.weekdays_per_user(self.dates)
-
-    @cached_property
-    def profile(self) -> DataFrame:
-        return dwell.user_profile(self.stays, self.cfg)
+        return (self.profile.filter(F.col("showdays_work") > 0)
+                .select("uid", "showdays_work"))
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -127,10 +143,6 @@ class StayAnalysis:
                 .select("uid", "days_count", "grids_count"))
 
     # -- places --------------------------------------------------------------------
-    @cached_property
-    def labelled(self) -> DataFrame:
-        return places.label_cells(self.dwell, self.profile, self.cfg)
-
     @cached_property
     def homes(self) -> DataFrame:
         return places.places_of(self.labelled, "H")
@@ -171,7 +183,7 @@ class StayAnalysis:
     # -- flows ---------------------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return flows.home_work_pairs(self.homes, self.works)
+        return flows.pairs_from_places(self.labelled)
 
     @cached_property
     def home_work_flows(self) -> DataFrame:
@@ -179,7 +191,7 @@ class StayAnalysis:
 
     @cached_property
     def triples(self) -> DataFrame:
-        return flows.home_work_other_triples(self.pairs, self.others)
+        return flows.triples_from_places(self.labelled)
 
     @cached_property
     def home_work_other_flows(self) -> DataFrame:
@@ -188,11 +200,25 @@ class StayAnalysis:
     # -- schedules -----------------------------------------------------------------
     @cached_property
     def index(self) -> DataFrame:
+        """User numbers; the labelled stays are stored first so both the
+        numbering and the schedules read one stored copy of them."""
+        self.store("labelled_stays")
         return schedules.user_index(self.places)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return schedules.tag_stays(self.stays, self.places, self.index, keep_duration=True)
+        """Tagged stays with user index and duration, read from the labelled stays."""
+        index = self.index
+        rows = self.labelled_stays.filter(F.col("activity_tag").isNotNull())
+        return schedules.index_stays(rows, index)
+
+    def store(self, *names: str) -> "StayAnalysis":
+        """Materialise stages in the shared checkpoint folder; later stages read them."""
+        for name in names:
+            if name not in self._stored:
+                self.__dict__[name] = durable(getattr(self, name))
+                self._stored.add(name)
+        return self
 
     @cached_property
     def tag_stays(self) -> DataFrame:

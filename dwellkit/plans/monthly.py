@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from dwellkit.config import StayConfig
 from dwellkit.plans.analysis import StayAnalysis
 from dwellkit.sources.sinks import read_result, replace_periods, result_schema, with_period
-from dwellkit.sources.storage import durable
 
 # The four products of a monthly run, by name.
 PRODUCTS: dict[str, Callable[[StayAnalysis], DataFrame]] = {
@@ -27,8 +26,8 @@ PRODUCTS: dict[str, Callable[[StayAnalysis], DataFrame]] = {
     "trip_hour_counts": lambda a: a.trip_hour_counts,
 }
 
-# Stages shared by all four products; a products run stores them once.
-SHARED_STAGES = ("stays", "labelled")
+# Stage shared by all four products; a products run stores it once.
+SHARED_STAGES = ("labelled_stays",)
 
 
 def monthly_analyses(sightings: DataFrame, pois: DataFrame, cfg: StayConfig) -> list[StayAnalysis]:
@@ -38,9 +37,7 @@ def monthly_analyses(sightings: DataFrame, pois: DataFrame, cfg: StayConfig) ->
 
 def materialize(analysis: StayAnalysis, stages=SHARED_STAGES) -> StayAnalysis:
     """Store the given stages in the shared checkpoint folder and use the stored rows."""
-    for name in stages:
-        analysis.__dict__[name] = durable(getattr(analysis, name))
-    return analysis
+    return analysis.store(*stages)
 
 
 def product_rows(analyses: list[StayAnalysis], product: str) -> DataFrame:
