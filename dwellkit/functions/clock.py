@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted observation text: optional surrounding white space, then
-# yyyy-MM-dd HH:mm:ss, then an optional fraction of a second that is dropped.
-WALL_CLOCK_PATTERN = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.\d+)?\s*$"
+# Accepted observation text once trimmed: yyyy-MM-dd HH:mm:ss, then an optional
+# fraction of a second that is dropped.
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+# White space trimmed from both ends of the text.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def parse_wall_clock(text: Column) -> Column:
@@ -21,25 +23,12 @@ def parse_wall_clock(text: Column) -> Column:
 
     Any text that does not have the accepted layout, or that names no real
     wall-clock time (2023-11-31, 25:61, month 00, ...), gives NULL instead of
-    an error, also under ANSI mode.
+    an error, also under ANSI mode.  One anchored pattern test checks the
+    layout; ``try_cast`` of the first 19 characters checks the calendar.
     """
-    text = text.cast("string")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, WALL_CLOCK_PATTERN, i)
-
-    year = part(1)
-    return F.when(
-        year != "",
-        F.try_make_timestamp_ntz(
-            years=year.cast("int"),
-            months=part(2).cast("int"),
-            days=part(3).cast("int"),
-            hours=part(4).cast("int"),
-            mins=part(5).cast("int"),
-            secs=part(6).cast("int"),
-        ),
-    )
+    trimmed = F.trim(text.cast("string"), F.lit(WHITE_SPACE))
+    return F.when(trimmed.rlike(WALL_CLOCK_PATTERN),
+                  F.substring(trimmed, 1, 19).try_cast("timestamp_ntz"))
 
 
 def floor_to_slot(ts: Column, slot_minutes: int = 10) -> Column:
