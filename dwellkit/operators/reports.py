@@ -100,14 +100,17 @@ def arrival_delay_profile(sightings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sightings"), F.count_distinct("uid").alias("users")))
 
 
-def approx_users_per_cell(stays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users with a stay per cell (HyperLogLog++, relative error ``rsd``).
+def approx_users_per_cell(stays: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users with a stay per cell, from an HLL sketch per cell.
 
-    Every cell with a stay is present; only the user count is estimated, so
-    the sketch merges map-side and no user list is ever gathered per cell.
+    Every cell with a stay is present; only the user count is estimated.
+    The sketches (``2 ** lg_config_k`` buckets, about 0.8 % relative error at
+    14) merge map-side, so no user list is ever gathered per cell; small
+    cells are held as exact hash lists inside the sketch and count exactly.
     """
     return (stays.groupBy("loncol", "latcol")
-            .agg(F.approx_count_distinct("uid", rsd).cast("double").alias("users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_config_k))
+                 .cast("double").alias("users_est")))
 
 
 def approx_stay_duration_quantiles(tagged: DataFrame, accuracy: int = 10000) -> DataFrame:
