@@ -308,6 +308,27 @@ def arrival_delay_profile(spark, data_dir):
     return reports.arrival_delay_profile(sightings(spark, data_dir))
 
 
+def od_cells_by_hour(spark, data_dir):
+    return reports.od_cells_by_hour(analysis(spark, data_dir).trips)
+
+
+def stay_duration_histogram(spark, data_dir):
+    return reports.stay_duration_histogram(analysis(spark, data_dir).tagged)
+
+
+def home_work_distance(spark, data_dir):
+    return reports.home_work_distance(analysis(spark, data_dir).pairs, DEFAULT.dlat)
+
+
+def quarantine_reasons(spark, data_dir):
+    _, quarantine = ingest.validate_sightings(sightings(spark, data_dir))
+    return reports.quarantine_reasons(quarantine)
+
+
+def user_coverage_profile(spark, data_dir):
+    return reports.user_coverage_profile(analysis(spark, data_dir).labelled_stays)
+
+
 def approx_users_per_cell(spark, data_dir):
     return reports.approx_users_per_cell(analysis(spark, data_dir).stays)
 

@@ -6,6 +6,8 @@ shuffle; the distinct counts are exact unless the name says approximate.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,3 +126,115 @@ def approx_stay_duration_quantiles(tagged: DataFrame, accuracy: int = 10000) ->
             .groupBy("kind").agg(q.alias("_q"))
             .select("kind", F.col("_q")[0].cast("long").alias("p50"),
                     F.col("_q")[1].cast("long").alias("p90")))
+
+
+def od_cells_by_hour(trip_rows: DataFrame) -> DataFrame:
+    """Trips between tagged cells by departure hour, with the users making them.
+
+    A trip is a tagged stay followed by the same user's next tagged stay; the
+    last stay of a user (no next stay) is not a trip here.  The count of
+    distinct users is exact: Spark first groups by the keys and ``uid``, so a
+    busy cell pair is spread over the ``uid`` hash before the final count.
+    """
+    return (trip_rows.filter(F.col("etype").isNotNull())
+            .select("uid", "sloncol", "slatcol", "eloncol", "elatcol",
+                    hour_text(F.col("stime")).alias("shour"))
+            .groupBy("sloncol", "slatcol", "eloncol", "elatcol", "shour")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_distinct("uid").alias("users")))
+
+
+# Lower bounds, in seconds, of the stay duration bands: 1, 2, 4 and 8 hours.
+# The first band holds everything shorter than one hour (30-60 minutes under
+# the default stay rule); the last band is open.
+DURATION_BAND_SECONDS = (3600, 7200, 14400, 28800)
+
+
+def _band_label(low: int, high: int | None) -> str:
+    if low == 0:
+        return f"<{high // 3600}h"
+    if high is None:
+        return f">={low // 3600}h"
+    return f"{low // 3600}h-{high // 3600}h"
+
+
+def duration_band(duration, bounds=DURATION_BAND_SECONDS) -> tuple["F.Column", "F.Column"]:
+    """``(label, start_seconds)`` of the band holding ``duration`` seconds."""
+    lows = (0, *bounds)
+    highs = (*bounds, None)
+    label = start = None
+    for low, high in zip(lows, highs):
+        hit = duration < F.lit(high) if high is not None else F.lit(True)
+        lab, st = F.lit(_band_label(low, high)), F.lit(low).cast("long")
+        label = F.when(hit, lab) if label is None else label.when(hit, lab)
+        start = F.when(hit, st) if start is None else start.when(hit, st)
+    return label, start
+
+
+def stay_duration_histogram(tagged: DataFrame, bounds=DURATION_BAND_SECONDS) -> DataFrame:
+    """Tagged stays, their total seconds and users by place kind and duration band.
+
+    ``tagged`` needs ``uid``, ``activity_tag`` and ``duration``.  Every stay
+    falls in exactly one band, so the stays per kind add up to the kind's
+    total in ``stay_time_by_tag_type``.
+    """
+    label, start = duration_band(F.col("duration"), bounds)
+    return (tagged.select("uid", "duration", _kind(F.col("activity_tag")).alias("kind"),
+                          label.alias("band"), start.alias("band_start_seconds"))
+            .groupBy("kind", "band", "band_start_seconds")
+            .agg(F.count(F.lit(1)).alias("stays"),
+                 F.sum("duration").cast("long").alias("seconds"),
+                 F.count_distinct("uid").alias("users")))
+
+
+# Mean Earth radius in km, used to turn the grid's degree steps into a cell size.
+EARTH_RADIUS_KM = 6371.0
+
+
+def cell_size_km(dlat: float) -> float:
+    """North-south side of a grid cell in km (the east-west side matches it at
+    the latitude the grid was designed for)."""
+    return EARTH_RADIUS_KM * math.pi / 180.0 * dlat
+
+
+def home_work_distance(pairs: DataFrame, dlat: float) -> DataFrame:
+    """Each home-work pair with the straight-line distance between the two cells.
+
+    ``cell_steps`` is the distance in grid steps between the cell indexes
+    and ``distance_km`` the same in km (``cell_steps`` times the cell size),
+    the commuting length a pair stands for.  A projection of the pairs: no
+    shuffle of its own.
+    """
+    dx = (F.col("wloncol") - F.col("hloncol")).cast("double")
+    dy = (F.col("wlatcol") - F.col("hlatcol")).cast("double")
+    steps = F.sqrt(dx * dx + dy * dy)
+    return pairs.select("uid", "htype", "wtype", "hloncol", "hlatcol", "wloncol", "wlatcol",
+                        steps.alias("cell_steps"),
+                        (steps * F.lit(cell_size_km(dlat))).alias("distance_km"))
+
+
+def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
+    """Quarantined sightings and their users by failed check and stored ``date``.
+
+    ``quarantine`` is the quarantine of ``validate_sightings``; a row that
+    failed several checks counts once under each of them.  The ``date`` is
+    the text as delivered (it may be NULL or malformed).
+    """
+    return (quarantine
+            .select("uid", "date", F.explode(F.split(F.col("reason"), ";")).alias("reason"))
+            .groupBy("reason", "date")
+            .agg(F.count(F.lit(1)).alias("sightings"), F.count_distinct("uid").alias("users")))
+
+
+def user_coverage_profile(labelled_stays: DataFrame) -> DataFrame:
+    """Every user with a stay: stays, active days, weekdays, cells and the labelling verdict.
+
+    ``labelled_stays`` is the output of ``places.label_stays``, which already
+    carries each user's coverage on every stay row; grouping by ``uid`` reuses
+    its ``uid`` partitioning, so this adds no shuffle.
+    """
+    return (labelled_stays.groupBy("uid")
+            .agg(F.count(F.lit(1)).alias("stays"),
+                 F.max("days_count").alias("days_count"),
+                 F.max("showdays_work").alias("showdays_work"),
+                 F.max("grids_count").alias("grids_count"),
+                 F.bool_and("eligible").alias("eligible")))

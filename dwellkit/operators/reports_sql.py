@@ -50,3 +50,51 @@ SELECT CAST(floor((epoch_us(recv_time) - epoch_us(t)) / 86400000000e0) AS BIGINT
        count(*) AS sightings, count(DISTINCT uid) AS users
 FROM (SELECT uid, recv_time, {parsed_time_sql('stime')} AS t FROM sightings)
 WHERE t IS NOT NULL GROUP BY delay_days"""
+
+OD_CELLS_BY_HOUR_SQL = _over_chain("""
+SELECT sloncol, slatcol, eloncol, elatcol, lpad(CAST(hour(stime) AS VARCHAR), 2, '0') AS shour,
+       count(*) AS trips, count(DISTINCT uid) AS users
+FROM trips WHERE etype IS NOT NULL
+GROUP BY sloncol, slatcol, eloncol, elatcol, shour""")
+
+STAY_DURATION_HISTOGRAM_SQL = _over_chain("""
+SELECT kind, band, band_start_seconds, count(*) AS stays,
+       CAST(sum(duration) AS BIGINT) AS seconds, count(DISTINCT uid) AS users
+FROM (SELECT uid, duration, substr(activity_tag, 1, 1) AS kind,
+             CASE WHEN duration < 3600 THEN '<1h' WHEN duration < 7200 THEN '1h-2h'
+                  WHEN duration < 14400 THEN '2h-4h' WHEN duration < 28800 THEN '4h-8h'
+                  ELSE '>=8h' END AS band,
+             CAST(CASE WHEN duration < 3600 THEN 0 WHEN duration < 7200 THEN 3600
+                       WHEN duration < 14400 THEN 7200 WHEN duration < 28800 THEN 14400
+                       ELSE 28800 END AS BIGINT) AS band_start_seconds
+      FROM tagged_stays)
+GROUP BY kind, band, band_start_seconds""")
+
+
+def home_work_distance_sql(cell_km: float) -> str:
+    """Home-work pairs with their distance, for a cell size of ``cell_km``."""
+    return _over_chain(f"""
+SELECT uid, htype, wtype, hloncol, hlatcol, wloncol, wlatcol, steps AS cell_steps,
+       steps * CAST('{cell_km!r}' AS DOUBLE) AS distance_km
+FROM (SELECT *, sqrt(CAST(wloncol - hloncol AS DOUBLE) * CAST(wloncol - hloncol AS DOUBLE)
+                     + CAST(wlatcol - hlatcol AS DOUBLE) * CAST(wlatcol - hlatcol AS DOUBLE)) AS steps
+      FROM home_work_pairs)""")
+
+
+QUARANTINE_REASONS_SQL = f"""
+SELECT reason, date, count(*) AS sightings, count(DISTINCT uid) AS users
+FROM (SELECT 'bad_stime' AS reason, date, uid FROM sightings
+      WHERE {parsed_time_sql('stime')} IS NULL
+      UNION ALL SELECT 'bad_date', date, uid FROM sightings
+      WHERE NOT coalesce(regexp_full_match(date, '\\d{{8}}'), false)
+      UNION ALL SELECT 'missing_poi_id', date, uid FROM sightings WHERE poi_id IS NULL
+      UNION ALL SELECT 'missing_uid', date, uid FROM sightings WHERE uid IS NULL)
+GROUP BY reason, date"""
+
+USER_COVERAGE_PROFILE_SQL = _over_chain("""
+SELECT s.uid, s.stays, d.days_count, coalesce(w.showdays_work, 0) AS showdays_work,
+       c.grids_count, (d.days_count >= 20 AND c.grids_count >= 2) AS eligible
+FROM (SELECT uid, count(*) AS stays FROM extract_stays GROUP BY uid) s
+JOIN days_per_user d ON s.uid = d.uid
+JOIN cells_per_user c ON s.uid = c.uid
+LEFT JOIN weekdays_per_user w ON s.uid = w.uid""")

@@ -3,7 +3,7 @@
 import pytest
 
 from dwellkit import jobs
-from dwellkit.operators import reports_sql
+from dwellkit.operators import reports, reports_sql
 from dwellkit.plans import analysis_sql, monthly_sql
 from dwellkit.sources import ingest_sql
 from helpers import assert_same, duck
@@ -54,6 +54,12 @@ STAGES = [
     ("daily_active_users", jobs.daily_active_users, reports_sql.DAILY_ACTIVE_USERS_SQL),
     ("sightings_by_region", jobs.sightings_by_region, reports_sql.SIGHTINGS_BY_REGION_SQL),
     ("arrival_delay_profile", jobs.arrival_delay_profile, reports_sql.ARRIVAL_DELAY_PROFILE_SQL),
+    ("od_cells_by_hour", jobs.od_cells_by_hour, reports_sql.OD_CELLS_BY_HOUR_SQL),
+    ("stay_duration_histogram", jobs.stay_duration_histogram, reports_sql.STAY_DURATION_HISTOGRAM_SQL),
+    ("home_work_distance", jobs.home_work_distance,
+     reports_sql.home_work_distance_sql(reports.cell_size_km(jobs.DEFAULT.dlat))),
+    ("quarantine_reasons", jobs.quarantine_reasons, reports_sql.QUARANTINE_REASONS_SQL),
+    ("user_coverage_profile", jobs.user_coverage_profile, reports_sql.USER_COVERAGE_PROFILE_SQL),
     ("step_row_counts", jobs.step_row_counts, monthly_sql.STEP_ROW_COUNTS_SQL),
     ("ingest_sightings", jobs.ingest_sightings, ingest_sql.INGEST_SIGHTINGS_SQL),
     ("ingest_user_pois", jobs.ingest_user_pois, ingest_sql.INGEST_USER_POIS_SQL),
@@ -65,7 +71,9 @@ STAGES = [
 ODD = {"read_source", "scope_observations", "locate_observations", "slot_positions", "merge_runs",
        "extract_stays", "cell_dwell", "all_places", "home_work_flows", "home_work_other_flows",
        "user_index", "stay_hour_counts", "trip_hour_counts", "ingest_sightings", "ingest_user_pois",
-       "sightings_by_region", "arrival_delay_profile"}
+       "sightings_by_region", "arrival_delay_profile",
+       "od_cells_by_hour", "stay_duration_histogram", "home_work_distance", "quarantine_reasons",
+       "user_coverage_profile"}
 
 
 @pytest.fixture(scope="module")

@@ -1,9 +1,12 @@
 """Approximate reports against exact brute-force answers."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from dwellkit import jobs
+from dwellkit.operators import reports
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +38,56 @@ def test_duration_quantiles_are_near_ranks(spark, folder):
             low = sum(1 for x in values if x < v)
             high = sum(1 for x in values if x <= v)
             assert low - 0.01 * n <= q * n <= high + 0.01 * n
+
+
+def test_duration_bands_at_their_bounds(spark):
+    rows = [(1, "H_0", d) for d in (1800, 3599, 3600, 7199, 7200, 14400, 28799, 28800, 90000)]
+    tagged = spark.createDataFrame(rows, "uid long, activity_tag string, duration long")
+    got = {(r.band, r.band_start_seconds): (r.stays, r.seconds, r.users)
+           for r in reports.stay_duration_histogram(tagged).collect()}
+    assert got == {("<1h", 0): (2, 5399, 1), ("1h-2h", 3600): (2, 10799, 1),
+                   ("2h-4h", 7200): (1, 7200, 1), ("4h-8h", 14400): (2, 43199, 1),
+                   (">=8h", 28800): (2, 118800, 1)}
+
+
+def test_quarantine_counts_each_failed_check(spark):
+    # Made-up rows: one fails two checks, one is clean, one repeats a failure.
+    quarantine = spark.createDataFrame(
+        [(1, "20231101", "bad_stime;missing_poi_id"), (2, "20231101", "bad_stime"),
+         (2, "20231101", "bad_stime"), (None, None, "bad_date;missing_uid")],
+        "uid long, date string, reason string")
+    got = {(r.reason, r.date): (r.sightings, r.users)
+           for r in reports.quarantine_reasons(quarantine).collect()}
+    assert got == {("bad_stime", "20231101"): (3, 2), ("missing_poi_id", "20231101"): (1, 1),
+                   ("bad_date", None): (1, 0), ("missing_uid", None): (1, 0)}
+
+
+def test_home_work_distance_of_known_cells(spark):
+    pairs = spark.createDataFrame(
+        [(1, 10, 20, "H_0", 13, 24, "W_0"), (2, 5, 5, "H_0", 5, 5, "W_1")],
+        "uid long, hloncol int, hlatcol int, htype string, wloncol int, wlatcol int, wtype string")
+    got = {r.uid: (r.cell_steps, r.distance_km)
+           for r in reports.home_work_distance(pairs, jobs.DEFAULT.dlat).collect()}
+    assert got[1][0] == 5.0 and abs(got[1][1] - 2.5) < 1e-3
+    assert got[2] == (0.0, 0.0)
+
+
+def test_od_cells_leave_out_last_stays(spark):
+    trips = spark.createDataFrame(
+        [(1, datetime.datetime(2023, 11, 1, 8, 5), 1, 1, "H_0", 2, 2, "W_0"),
+         (2, datetime.datetime(2023, 11, 1, 8, 55), 1, 1, "H_0", 2, 2, "W_0"),
+         (2, datetime.datetime(2023, 11, 1, 8, 59), 1, 1, "H_0", 2, 2, "W_0"),
+         (3, datetime.datetime(2023, 11, 1, 9, 0), 2, 2, "W_0", None, None, None)],
+        "uid long, stime timestamp_ntz, sloncol int, slatcol int, stype string, "
+        "eloncol int, elatcol int, etype string")
+    got = [tuple(r) for r in reports.od_cells_by_hour(trips).collect()]
+    assert got == [(1, 1, 2, 2, "08", 3, 2)]
+
+
+def test_coverage_profile_has_every_user_with_a_stay(spark, folder):
+    profile = jobs.user_coverage_profile(spark, folder)
+    stays = jobs.extract_stays(spark, folder)
+    assert profile.count() == stays.select("uid").distinct().count()
+    assert profile.agg(F.sum("stays")).first()[0] == stays.count()
+    eligible = {r.uid for r in profile.filter("eligible").collect()}
+    assert eligible == {r.uid for r in jobs.eligible_users(spark, folder).collect()}
