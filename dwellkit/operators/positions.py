@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
@@ -98,25 +98,45 @@ def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
     """Additive coordinate sums per user and slot: ``uid, slot, sum_lon, n_lon, sum_lat, n_lat``.
 
     Observations are first counted per ``(uid, poi_id, slot)`` -- a map-side
-    combined aggregate -- so the join with the places carries at most one row
-    per key and slot however many sightings a hot device produces.  Sums of
-    disjoint sets of observations add up, which is what lets a stream keep
-    positions exact as late rows arrive.
+    combined aggregate -- so a hot device reaches the next step with at most
+    one row per place and slot.  The counts and the place rows are then
+    shuffled together once, by ``uid`` alone: a window over ``(uid, poi_id)``
+    attaches each place's coordinate totals to its counts (the inner join of
+    the two, repeated place rows included), and the sums per ``(uid, slot)``
+    and every later window partitioned by ``uid`` reuse that partitioning.
+    However large the place table grows, no broadcast is needed and no
+    further shuffle of the counts follows.  Sums of disjoint sets of
+    observations add up, which is what lets a stream keep positions exact as
+    late rows arrive.
     """
     counts = (scoped.select("uid", "poi_id",
                             floor_to_slot(F.col("stime"), cfg.slot_minutes).alias("slot"))
               .groupBy("uid", "poi_id", "slot").agg(F.count(F.lit(1)).alias("_n")))
     places = (region_places(pois, cfg)
               .select("uid", "poi_id",
+                      F.lit(None).cast("timestamp_ntz").alias("slot"),
+                      F.lit(None).cast("long").alias("_n"),
                       F.when(valid_lon(F.col(LON)), F.col(LON)).alias("_x"),
                       F.when(valid_lat(F.col(LAT)), F.col(LAT)).alias("_y")))
+    rows = (counts.select("uid", "poi_id", "slot", "_n",
+                          F.lit(None).cast("double").alias("_x"),
+                          F.lit(None).cast("double").alias("_y"))
+            .unionByName(places)
+            .repartition("uid"))
+    place = Window.partitionBy("uid", "poi_id")
+    is_place = F.col("_n").isNull()
+    matched = (rows
+               .select("uid", "slot", "_n",
+                       F.sum("_x").over(place).alias("_sx"), F.count("_x").over(place).alias("_cx"),
+                       F.sum("_y").over(place).alias("_sy"), F.count("_y").over(place).alias("_cy"),
+                       F.count(F.when(is_place, F.lit(1))).over(place).alias("_places"))
+               .filter(~is_place & (F.col("_places") > 0)))
     n = F.col("_n")
-    return (counts.join(places, ["uid", "poi_id"], "inner")
-            .groupBy("uid", "slot")
-            .agg(F.sum(F.col("_x") * n).alias("sum_lon"),
-                 F.sum(F.when(F.col("_x").isNotNull(), n)).alias("n_lon"),
-                 F.sum(F.col("_y") * n).alias("sum_lat"),
-                 F.sum(F.when(F.col("_y").isNotNull(), n)).alias("n_lat")))
+    return (matched.groupBy("uid", "slot")
+            .agg(F.sum(F.col("_sx") * n).alias("sum_lon"),
+                 F.sum(F.when(F.col("_cx") > 0, F.col("_cx") * n)).alias("n_lon"),
+                 F.sum(F.col("_sy") * n).alias("sum_lat"),
+                 F.sum(F.when(F.col("_cy") > 0, F.col("_cy") * n)).alias("n_lat")))
 
 
 def combine_sums(sums: DataFrame) -> DataFrame:

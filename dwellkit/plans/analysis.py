@@ -10,9 +10,10 @@ Data movement of the whole chain::
 
     sightings --scan (region and month filters pushed down)--> scoped
       -> count per (uid, poi_id, slot)        partial aggregate, shuffle
-      -> join places on (uid, poi_id)          broadcast if small, else shuffle
-      -> sums per (uid, slot)                  partial aggregate, shuffle
-      -> runs, stays, dwell, profile, labels   one shuffle on uid, then local
+      -> counts and place rows                 one shuffle on uid
+      -> places attached by (uid, poi_id)      window, local
+      -> sums per (uid, slot)                  aggregate, local
+      -> runs, stays, dwell, profile, labels   windows on uid, local
       -> flows (shuffle on cell keys), schedules (index: range partitioning)
 """
 

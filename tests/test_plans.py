@@ -51,3 +51,19 @@ def test_places_need_no_join_on_stays(spark, folder):
     plan = plan_of(jobs.all_places(spark, folder))
     assert "SortMergeJoin" not in plan
     assert plan.count("FileScan parquet") == 2
+
+
+def test_large_place_tables_are_not_joined_by_shuffle(spark, folder):
+    """With broadcasting off (a place table too big for it), the slot counts still
+    move once after their aggregation: one shuffle by user, no join shuffles."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.home_work_flows(spark, folder)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "Join" not in plan
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    by_user = [e for e in exchanges if re.fullmatch(r"uid#\d+L, \d+", e)]
+    assert len(by_user) == 1
+    assert len(exchanges) == 3  # slot counts, the user shuffle, the flow keys
