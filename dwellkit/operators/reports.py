@@ -73,13 +73,13 @@ def daily_active_users(scoped: DataFrame) -> DataFrame:
 def sightings_by_region(sightings: DataFrame, cities: DataFrame) -> DataFrame:
     """Rows and distinct users per known region, matched exactly on city and province.
 
-    The semi join drops rows with unknown or messy codes before the
-    aggregation; regions without rows get zeros.
+    The sightings are aggregated before any join: the counts combine
+    map-side and the distinct users are spread over the ``uid`` hash, so a
+    region holding a large share of the rows never lands in one task.  Only
+    the per-code results meet the region list; codes not in it (unknown or
+    messy) drop out there, and regions without rows get zeros.
     """
-    codes = cities.select("city", "province")
-    known = (sightings.select("city", "province", "uid")
-             .join(codes, ["city", "province"], "left_semi"))
-    counts = (known.groupBy("city", "province")
+    counts = (sightings.groupBy("city", "province")
               .agg(F.count(F.lit(1)).alias("sightings"), F.count_distinct("uid").alias("users")))
     return (cities.select("city", "province", "city_name")
             .join(counts, ["city", "province"], "left")
