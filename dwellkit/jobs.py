@@ -320,6 +320,10 @@ def home_work_distance(spark, data_dir):
     return reports.home_work_distance(analysis(spark, data_dir).pairs, DEFAULT.dlat)
 
 
+def commute_length_by_home_cell(spark, data_dir):
+    return reports.commute_length_by_home_cell(home_work_distance(spark, data_dir))
+
+
 def quarantine_reasons(spark, data_dir):
     _, quarantine = ingest.validate_sightings(sightings(spark, data_dir))
     return reports.quarantine_reasons(quarantine)

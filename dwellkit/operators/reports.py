@@ -238,3 +238,38 @@ def user_coverage_profile(labelled_stays: DataFrame) -> DataFrame:
                  F.max("showdays_work").alias("showdays_work"),
                  F.max("grids_count").alias("grids_count"),
                  F.bool_and("eligible").alias("eligible")))
+
+
+# Lower bounds, in km, of the commuting length bands: 1, 3, 5, 10 and 20 km.
+COMMUTE_BAND_KM = (1.0, 3.0, 5.0, 10.0, 20.0)
+
+
+def _km_label(low: float, high: float | None) -> str:
+    if low == 0:
+        return f"<{high:g}km"
+    if high is None:
+        return f">={low:g}km"
+    return f"{low:g}-{high:g}km"
+
+
+def commute_length_by_home_cell(distances: DataFrame, bounds=COMMUTE_BAND_KM) -> DataFrame:
+    """Users per primary home cell by the length band of their primary commute.
+
+    ``distances`` is the output of ``home_work_distance``; only each user's
+    primary home (``H_0``) and primary work place (``W_0``) are paired, so
+    every user counts once.  The counts aggregate map-side before their
+    shuffle on the home cell and band.
+    """
+    lows = (0.0, *bounds)
+    highs = (*bounds, None)
+    km = F.col("distance_km")
+    label = start = None
+    for low, high in zip(lows, highs):
+        hit = km < F.lit(high) if high is not None else F.lit(True)
+        lab, st = F.lit(_km_label(low, high)), F.lit(low)
+        label = F.when(hit, lab) if label is None else label.when(hit, lab)
+        start = F.when(hit, st) if start is None else start.when(hit, st)
+    return (distances.filter((F.col("htype") == "H_0") & (F.col("wtype") == "W_0"))
+            .select("uid", "hloncol", "hlatcol", label.alias("band"), start.alias("band_start_km"))
+            .groupBy("hloncol", "hlatcol", "band", "band_start_km")
+            .agg(F.count("uid").alias("users")))

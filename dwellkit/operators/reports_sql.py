@@ -98,3 +98,19 @@ FROM (SELECT uid, count(*) AS stays FROM extract_stays GROUP BY uid) s
 JOIN days_per_user d ON s.uid = d.uid
 JOIN cells_per_user c ON s.uid = c.uid
 LEFT JOIN weekdays_per_user w ON s.uid = w.uid""")
+
+
+def commute_length_by_home_cell_sql(cell_km: float) -> str:
+    """Users per primary home cell by commuting length band, for a cell size of ``cell_km``."""
+    return f"""
+SELECT hloncol, hlatcol, band, band_start_km, count(uid) AS users
+FROM (SELECT uid, hloncol, hlatcol,
+             CASE WHEN distance_km < 1e0 THEN '<1km' WHEN distance_km < 3e0 THEN '1-3km'
+                  WHEN distance_km < 5e0 THEN '3-5km' WHEN distance_km < 10e0 THEN '5-10km'
+                  WHEN distance_km < 20e0 THEN '10-20km' ELSE '>=20km' END AS band,
+             CASE WHEN distance_km < 1e0 THEN 0e0 WHEN distance_km < 3e0 THEN 1e0
+                  WHEN distance_km < 5e0 THEN 3e0 WHEN distance_km < 10e0 THEN 5e0
+                  WHEN distance_km < 20e0 THEN 10e0 ELSE 20e0 END AS band_start_km
+      FROM ({home_work_distance_sql(cell_km)}) d
+      WHERE htype = 'H_0' AND wtype = 'W_0')
+GROUP BY hloncol, hlatcol, band, band_start_km"""

@@ -91,3 +91,16 @@ def test_coverage_profile_has_every_user_with_a_stay(spark, folder):
     assert profile.agg(F.sum("stays")).first()[0] == stays.count()
     eligible = {r.uid for r in profile.filter("eligible").collect()}
     assert eligible == {r.uid for r in jobs.eligible_users(spark, folder).collect()}
+
+
+def test_commute_bands_count_primary_pairs_once(spark):
+    rows = [(1, "H_0", "W_0", 0.0), (2, "H_0", "W_0", 1.0), (3, "H_0", "W_0", 2.999),
+            (4, "H_0", "W_0", 20.0), (5, "H_0", "W_1", 4.0), (6, "H_1", "W_0", 4.0),
+            (7, "H_0", "W_0", 7.5)]
+    distances = spark.createDataFrame(
+        [(uid, h, w, 0, 0, 1, 1, km, km) for uid, h, w, km in rows],
+        "uid long, htype string, wtype string, hloncol int, hlatcol int, wloncol int, "
+        "wlatcol int, cell_steps double, distance_km double")
+    got = {(r.band, r.band_start_km): r.users
+           for r in reports.commute_length_by_home_cell(distances).collect()}
+    assert got == {("<1km", 0.0): 1, ("1-3km", 1.0): 2, ("5-10km", 5.0): 1, (">=20km", 20.0): 1}
