@@ -324,6 +324,10 @@ def commute_length_by_home_cell(spark, data_dir):
     return reports.commute_length_by_home_cell(home_work_distance(spark, data_dir))
 
 
+def stay_time_by_hour(spark, data_dir):
+    return reports.stay_time_by_hour(analysis(spark, data_dir).tagged)
+
+
 def quarantine_reasons(spark, data_dir):
     _, quarantine = ingest.validate_sightings(sightings(spark, data_dir))
     return reports.quarantine_reasons(quarantine)

@@ -273,3 +273,32 @@ def commute_length_by_home_cell(distances: DataFrame, bounds=COMMUTE_BAND_KM) ->
             .select("uid", "hloncol", "hlatcol", label.alias("band"), start.alias("band_start_km"))
             .groupBy("hloncol", "hlatcol", "band", "band_start_km")
             .agg(F.count("uid").alias("users")))
+
+
+def stay_time_by_hour(tagged: DataFrame) -> DataFrame:
+    """Tagged stay seconds and users per place kind in each hour of the day.
+
+    Each stay is cut at the clock hours it spans, and every piece counts
+    towards its hour of day (``'00'`` to ``'23'``), so a night at home adds
+    to the evening, night and morning hours.  Only whole-second wall-clock
+    arithmetic on the start's fields is used (no time zone).  A stay yields
+    one row per clock hour it touches, at most the hours of the period.
+    ``tagged`` needs ``uid``, ``stime``, ``activity_tag`` and ``duration``.
+    """
+    start = (F.minute("stime") * 60 + F.second("stime")).cast("long")
+    end = start + F.col("duration")
+    pieces = F.greatest(F.ceil(end / F.lit(3600)), F.lit(1)).cast("long")
+    exploded = tagged.select(
+        "uid", _kind(F.col("activity_tag")).alias("kind"), F.hour("stime").alias("_h"),
+        start.alias("_s"), end.alias("_e"),
+        F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("_k"))
+    k = F.col("_k")
+    overlap = (F.least(F.col("_e"), (k + 1) * 3600) - F.greatest(F.col("_s"), k * 3600))
+    return (exploded
+            .select("uid", "kind",
+                    F.lpad(((F.col("_h") + k) % 24).cast("string"), 2, "0").alias("hour"),
+                    overlap.alias("_seconds"))
+            .filter(F.col("_seconds") > 0)
+            .groupBy("kind", "hour")
+            .agg(F.sum("_seconds").cast("long").alias("seconds"),
+                 F.count_distinct("uid").alias("users")))

@@ -114,3 +114,15 @@ FROM (SELECT uid, hloncol, hlatcol,
       FROM ({home_work_distance_sql(cell_km)}) d
       WHERE htype = 'H_0' AND wtype = 'W_0')
 GROUP BY hloncol, hlatcol, band, band_start_km"""
+
+STAY_TIME_BY_HOUR_SQL = _over_chain("""
+SELECT kind, lpad(CAST((h + k) % 24 AS VARCHAR), 2, '0') AS hour,
+       CAST(sum(least(e, 3600 * (k + 1)) - greatest(s, 3600 * k)) AS BIGINT) AS seconds,
+       count(DISTINCT uid) AS users
+FROM (SELECT uid, kind, h, s, e, unnest(range(greatest(CAST(ceil(e / 3600e0) AS BIGINT), 1))) AS k
+      FROM (SELECT uid, substr(activity_tag, 1, 1) AS kind, hour(stime) AS h,
+                   minute(stime) * 60 + second(stime) AS s,
+                   minute(stime) * 60 + second(stime) + duration AS e
+            FROM tagged_stays))
+WHERE least(e, 3600 * (k + 1)) - greatest(s, 3600 * k) > 0
+GROUP BY kind, hour""")

@@ -60,6 +60,7 @@ STAGES = [
      reports_sql.home_work_distance_sql(reports.cell_size_km(jobs.DEFAULT.dlat))),
     ("commute_length_by_home_cell", jobs.commute_length_by_home_cell,
      reports_sql.commute_length_by_home_cell_sql(reports.cell_size_km(jobs.DEFAULT.dlat))),
+    ("stay_time_by_hour", jobs.stay_time_by_hour, reports_sql.STAY_TIME_BY_HOUR_SQL),
     ("quarantine_reasons", jobs.quarantine_reasons, reports_sql.QUARANTINE_REASONS_SQL),
     ("user_coverage_profile", jobs.user_coverage_profile, reports_sql.USER_COVERAGE_PROFILE_SQL),
     ("step_row_counts", jobs.step_row_counts, monthly_sql.STEP_ROW_COUNTS_SQL),
@@ -75,7 +76,7 @@ ODD = {"read_source", "scope_observations", "locate_observations", "slot_positio
        "user_index", "stay_hour_counts", "trip_hour_counts", "ingest_sightings", "ingest_user_pois",
        "sightings_by_region", "arrival_delay_profile",
        "od_cells_by_hour", "stay_duration_histogram", "home_work_distance", "quarantine_reasons",
-       "commute_length_by_home_cell",
+       "commute_length_by_home_cell", "stay_time_by_hour",
        "user_coverage_profile"}
 
 

@@ -104,3 +104,20 @@ def test_commute_bands_count_primary_pairs_once(spark):
     got = {(r.band, r.band_start_km): r.users
            for r in reports.commute_length_by_home_cell(distances).collect()}
     assert got == {("<1km", 0.0): 1, ("1-3km", 1.0): 2, ("5-10km", 5.0): 1, (">=20km", 20.0): 1}
+
+
+def test_stay_time_is_cut_at_clock_hours(spark):
+    tagged = spark.createDataFrame(
+        [(1, datetime.datetime(2023, 11, 1, 22, 50), "H_0", 12000),
+         (2, datetime.datetime(2023, 11, 2, 9, 0), "W_0", 3600)],
+        "uid long, stime timestamp_ntz, activity_tag string, duration long")
+    got = {(r.kind, r.hour): (r.seconds, r.users) for r in reports.stay_time_by_hour(tagged).collect()}
+    assert got == {("H", "22"): (600, 1), ("H", "23"): (3600, 1), ("H", "00"): (3600, 1),
+                   ("H", "01"): (3600, 1), ("H", "02"): (600, 1), ("W", "09"): (3600, 1)}
+
+
+def test_stay_time_by_hour_adds_up_to_kind_totals(spark, folder):
+    by_hour = {r.kind: r.s for r in jobs.stay_time_by_hour(spark, folder)
+               .groupBy("kind").agg(F.sum("seconds").alias("s")).collect()}
+    totals = {r.kind: r.seconds for r in jobs.stay_time_by_tag_type(spark, folder).collect()}
+    assert by_hour == totals
