@@ -226,7 +226,7 @@ def quarantine_reasons(quarantine: DataFrame) -> DataFrame:
 
 
 def user_coverage_profile(labelled_stays: DataFrame) -> DataFrame:
-    """Every user with a stay: stays, active days, weekdays, cells and the labelling verdict.
+    """Every user with a stay: stays, active days, weekdays, cells and the labelling decision.
 
     ``labelled_stays`` is the output of ``places.label_stays``, which already
     carries each user's coverage on every stay row; grouping by ``uid`` reuses
