@@ -67,3 +67,16 @@ def test_large_place_tables_are_not_joined_by_shuffle(spark, folder):
     by_user = [e for e in exchanges if re.fullmatch(r"uid#\d+L, \d+", e)]
     assert len(by_user) == 1
     assert len(exchanges) == 3  # slot counts, the user shuffle, the flow keys
+
+
+def test_region_counts_are_aggregated_before_the_region_join(spark, folder):
+    """Even without broadcasting, raw sightings never meet a join: the only join
+    sits above every aggregate, so a hot region is counted map-side first."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(jobs.sightings_by_region(spark, folder)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Join") == 1
+    assert plan.index("Join") < plan.index("HashAggregate")
