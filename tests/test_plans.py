@@ -80,3 +80,15 @@ def test_region_counts_are_aggregated_before_the_region_join(spark, folder):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert plan.count("Join") == 1
     assert plan.index("Join") < plan.index("HashAggregate")
+
+
+def _exchanges(df) -> int:
+    return len(re.findall(r"Exchange ", plan_of(df).split("== Initial Plan ==")[0]))
+
+
+def test_coverage_and_distance_add_no_shuffle(spark, folder):
+    """Both reports run on the partitioning their input already has."""
+    assert _exchanges(jobs.user_coverage_profile(spark, folder)) == _exchanges(
+        jobs.extract_stays(spark, folder))
+    assert _exchanges(jobs.home_work_distance(spark, folder)) == _exchanges(
+        jobs.home_work_pairs(spark, folder))
