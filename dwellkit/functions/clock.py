@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted observation text once trimmed: yyyy-MM-dd HH:mm:ss, then an optional
 # fraction of a second that is dropped.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # White space trimmed from both ends of the text.
 WHITE_SPACE = " \t\n\r\f\u000b"
 

@@ -288,11 +288,11 @@ def place_counts_per_user(spark, data_dir):
 
 
 def trip_matrix_by_hour(spark, data_dir):
-    return reports.trip_matrix_by_hour(analysis(spark, data_dir).trips)
+    return reports.trip_matrix_by_hour(analysis(spark, data_dir).moves)
 
 
 def stay_time_by_tag_type(spark, data_dir):
-    return reports.stay_time_by_kind(analysis(spark, data_dir).tagged)
+    return reports.stay_time_by_kind(analysis(spark, data_dir).tagged_rows)
 
 
 def daily_active_users(spark, data_dir):
@@ -309,11 +309,11 @@ def arrival_delay_profile(spark, data_dir):
 
 
 def od_cells_by_hour(spark, data_dir):
-    return reports.od_cells_by_hour(analysis(spark, data_dir).trips)
+    return reports.od_cells_by_hour(analysis(spark, data_dir).moves)
 
 
 def stay_duration_histogram(spark, data_dir):
-    return reports.stay_duration_histogram(analysis(spark, data_dir).tagged)
+    return reports.stay_duration_histogram(analysis(spark, data_dir).tagged_rows)
 
 
 def home_work_distance(spark, data_dir):
@@ -325,7 +325,19 @@ def commute_length_by_home_cell(spark, data_dir):
 
 
 def stay_time_by_hour(spark, data_dir):
-    return reports.stay_time_by_hour(analysis(spark, data_dir).tagged)
+    return reports.stay_time_by_hour(analysis(spark, data_dir).tagged_rows)
+
+
+def trips_by_kind_and_distance(spark, data_dir):
+    return reports.trips_by_kind_and_distance(analysis(spark, data_dir).moves)
+
+
+def night_population_by_cell(spark, data_dir):
+    return reports.night_population_by_cell(analysis(spark, data_dir).stays)
+
+
+def mobility_range_per_user(spark, data_dir):
+    return reports.mobility_range_per_user(analysis(spark, data_dir).stays)
 
 
 def quarantine_reasons(spark, data_dir):
@@ -342,7 +354,7 @@ def approx_users_per_cell(spark, data_dir):
 
 
 def approx_stay_duration_quantiles(spark, data_dir):
-    return reports.approx_stay_duration_quantiles(analysis(spark, data_dir).tagged)
+    return reports.approx_stay_duration_quantiles(analysis(spark, data_dir).tagged_rows)
 
 
 # -- streaming ---------------------------------------------------------------------------
@@ -353,18 +365,19 @@ def _sighting_stream(spark, data_dir):
 
 def _run_stay_stream(spark, data_dir, level):
     root = fresh_path(results_root(spark), f"stream_{level}")
-    job = StayStream(user_pois(spark, data_dir), root, DEFAULT, level=level)
+    job = StayStream(user_pois(spark, data_dir), root, DEFAULT, level=level, flows_every=0)
     query = job.start(_sighting_stream(spark, data_dir), f"{root}/_checkpoint")
     query.awaitTermination()
+    if level == "flows":
+        job.refresh_flows(spark)
     return job
 
 
 def stream_ingest_sightings(spark, data_dir):
     """Ingest the sightings as a stream; return the clean table once the stream is read."""
     root = fresh_path(results_root(spark), "stream_ingest_sightings")
-    for query in start_ingest(_sighting_stream(spark, data_dir), f"{root}/clean",
-                              f"{root}/quarantine", f"{root}/_checkpoint"):
-        query.awaitTermination()
+    start_ingest(_sighting_stream(spark, data_dir), f"{root}/clean", f"{root}/quarantine",
+                 f"{root}/_checkpoint").awaitTermination()
     return (spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).parquet(f"{root}/clean")
             .select("uid", "stime", "date", "poi_id", "city", "province", "recv_time"))
 

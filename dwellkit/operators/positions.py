@@ -109,10 +109,11 @@ def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
     observations add up, which is what lets a stream keep positions exact as
     late rows arrive.
     """
-    counts = (scoped.select("uid", "poi_id",
+    counts = (scoped.where("poi_id IS NOT NULL")  # a window would pair NULLs, a join does not
+              .select("uid", "poi_id",
                             floor_to_slot(F.col("stime"), cfg.slot_minutes).alias("slot"))
               .groupBy("uid", "poi_id", "slot").agg(F.count(F.lit(1)).alias("_n")))
-    places = (region_places(pois, cfg)
+    places = (region_places(pois, cfg).where("poi_id IS NOT NULL")
               .select("uid", "poi_id",
                       F.lit(None).cast("timestamp_ntz").alias("slot"),
                       F.lit(None).cast("long").alias("_n"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellkit.functions.clock import hour_text, parse_wall_clock
@@ -302,3 +302,43 @@ def stay_time_by_hour(tagged: DataFrame) -> DataFrame:
             .groupBy("kind", "hour")
             .agg(F.sum("_seconds").cast("long").alias("seconds"),
                  F.count_distinct("uid").alias("users")))
+
+
+def trips_by_kind_and_distance(trip_rows: DataFrame, cell_km: float = 0.5) -> DataFrame:
+    """Trips by origin kind, destination kind and distance in whole km, rounded up.
+
+    A user's last trip has no destination: its kind and distance are NULL.
+    """
+    steps = F.sqrt(F.pow(F.col("eloncol") - F.col("sloncol"), 2) + F.pow(F.col("elatcol") - F.col("slatcol"), 2))
+    return (trip_rows.select(_kind(F.col("stype")).alias("from_kind"), _kind(F.col("etype")).alias("to_kind"),
+                             F.ceil(cell_km * steps).cast("int").alias("distance_km"))
+            .groupBy("from_kind", "to_kind", "distance_km").agg(F.count(F.lit(1)).alias("trips")))
+
+
+def night_population_by_cell(stays: DataFrame, hour: int = 3) -> DataFrame:
+    """Users per cell and night: those whose stay covers ``hour`` o'clock of that date."""
+    at = F.make_dt_interval(hours=F.lit(hour))
+    nights = F.sequence(F.to_date("stime"), F.to_date("etime"))
+    return (stays.select("uid", "stime", "etime", "loncol", "latcol", F.explode(nights).alias("night"))
+            .where((F.col("night").cast("timestamp_ntz") + at >= F.col("stime"))
+                   & (F.col("night").cast("timestamp_ntz") + at < F.col("etime")))
+            .groupBy("night", "loncol", "latcol").agg(F.count_distinct("uid").alias("users")))
+
+
+def mobility_range_per_user(stays: DataFrame, cell_km: float = 0.5) -> DataFrame:
+    """Radius of gyration in km and entropy of the cells in which each user stays.
+
+    Both weight by stay time.  Cells are summed first, so splitting a stay changes
+    neither; one cell gives 0 for both.
+    """
+    cells = stays.groupBy("uid", "loncol", "latcol").agg(F.sum("duration").cast("double").alias("w"))
+    user = Window.partitionBy("uid")
+    share = F.col("w") / F.sum("w").over(user)
+    x, y = F.col("loncol") * cell_km, F.col("latcol") * cell_km
+    centred = cells.select("uid", share.alias("p"), (x - F.sum(x * F.col("w")).over(user) / F.sum("w").over(user)).alias("dx"),
+                           (y - F.sum(y * F.col("w")).over(user) / F.sum("w").over(user)).alias("dy"),
+                           F.count("*").over(user).alias("cells"))
+    one = F.max("cells") == 1
+    return centred.groupBy("uid").agg(
+        F.when(one, 0.0).otherwise(F.sqrt(F.sum(F.col("p") * (F.col("dx") ** 2 + F.col("dy") ** 2)))).alias("radius_km"),
+        F.when(one, 0.0).otherwise(-F.sum(F.col("p") * F.ln("p"))).alias("entropy"))

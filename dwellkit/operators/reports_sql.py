@@ -126,3 +126,16 @@ FROM (SELECT uid, kind, h, s, e, unnest(range(greatest(CAST(ceil(e / 3600e0) AS
             FROM tagged_stays))
 WHERE least(e, 3600 * (k + 1)) - greatest(s, 3600 * k) > 0
 GROUP BY kind, hour""")
+
+
+TRIPS_BY_KIND_AND_DISTANCE_SQL = _over_chain("""
+SELECT substr(stype, 1, 1) AS from_kind, substr(etype, 1, 1) AS to_kind,
+       CAST(ceil(0.5e0 * sqrt(CAST(power(eloncol - sloncol, 2) + power(elatcol - slatcol, 2) AS DOUBLE))) AS INTEGER) AS distance_km,
+       count(*) AS trips
+FROM trips GROUP BY ALL""")
+
+NIGHT_POPULATION_BY_CELL_SQL = _over_chain("""
+SELECT CAST(night AS DATE) AS night, loncol, latcol, count(DISTINCT uid) AS users
+FROM (SELECT *, unnest(generate_series(date_trunc('day', stime), etime, INTERVAL 1 DAY)) AS night FROM extract_stays)
+WHERE night + INTERVAL 3 HOUR >= stime AND night + INTERVAL 3 HOUR < etime
+GROUP BY ALL""")

@@ -82,8 +82,9 @@ def trips(tagged: DataFrame) -> DataFrame:
     the input columns and share one window.
     """
     nxt = Window.partitionBy("uid").orderBy("stime")
+    user = [c for c in ("uid", "reindex") if c in tagged.columns]
     return tagged.select(
-        "uid", "reindex",
+        *user,
         F.col("etime").alias("stime"),
         F.col("loncol").alias("sloncol"),
         F.col("latcol").alias("slatcol"),

@@ -4,7 +4,9 @@
 months.  Every stage is a cached property, so each intermediate DataFrame is
 built once and shared by all products that read it: within one action
 Spark then plans the shared stages once (identical exchanges are reused).
-Nothing runs until an action or a write.
+Nothing runs until an action or a write, except that the user index and what
+needs it (``index``, ``tagged``, ``trips`` and the schedules) store the tagged
+stays when first read.
 
 Data movement of the whole chain::
 
@@ -184,7 +186,7 @@ class StayAnalysis:
     # -- flows ---------------------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return flows.pairs_from_places(self.labelled)
+        return flows.pairs_from_places(self.tagged_rows.filter("cell_row"))
 
     @cached_property
     def home_work_flows(self) -> DataFrame:
@@ -192,7 +194,7 @@ class StayAnalysis:
 
     @cached_property
     def triples(self) -> DataFrame:
-        return flows.triples_from_places(self.labelled)
+        return flows.triples_from_places(self.tagged_rows.filter("cell_row"))
 
     @cached_property
     def home_work_other_flows(self) -> DataFrame:
@@ -201,17 +203,28 @@ class StayAnalysis:
     # -- schedules -----------------------------------------------------------------
     @cached_property
     def index(self) -> DataFrame:
-        """User numbers; the labelled stays are stored first so both the
+        """User numbers; the tagged stays are stored first so both the
         numbering and the schedules read one stored copy of them."""
-        self.store("labelled_stays")
-        return schedules.user_index(self.places)
+        self.store("tagged_rows")
+        return schedules.user_index(self.tagged_rows)
 
     @cached_property
     def tagged(self) -> DataFrame:
-        """Tagged stays with user index and duration, read from the labelled stays."""
+        """Tagged stays with user index and duration."""
         index = self.index
-        rows = self.labelled_stays.filter(F.col("activity_tag").isNotNull())
-        return schedules.index_stays(rows, index)
+        return schedules.index_stays(self.tagged_rows, index)
+
+    @cached_property
+    def tagged_rows(self) -> DataFrame:
+        """Stays in labelled cells with what flows, schedules and reports read."""
+        return (self.labelled_stays.filter(F.col("activity_tag").isNotNull())
+                .select("uid", "stime", "etime", "loncol", "latcol", "duration", "cell_row",
+                        "tag_type", "activity_tag"))
+
+    @cached_property
+    def moves(self) -> DataFrame:
+        """Trips without the user index: nothing is stored or numbered for them."""
+        return schedules.trips(self.tagged_rows)
 
     def store(self, *names: str) -> "StayAnalysis":
         """Materialise stages in the shared checkpoint folder; later stages read them."""

@@ -27,7 +27,7 @@ PRODUCTS: dict[str, Callable[[StayAnalysis], DataFrame]] = {
 }
 
 # Stage shared by all four products; a products run stores it once.
-SHARED_STAGES = ("labelled_stays",)
+SHARED_STAGES = ("tagged_rows",)
 
 
 def monthly_analyses(sightings: DataFrame, pois: DataFrame, cfg: StayConfig) -> list[StayAnalysis]:
@@ -52,7 +52,7 @@ def write_product(sightings: DataFrame, pois: DataFrame, product: str, target: s
     """Compute one product for each month of ``cfg``, store it, and read those periods back."""
     rows = product_rows(monthly_analyses(sightings, pois, cfg), product)
     schema = result_schema(rows)
-    replace_periods(rows, target)
+    replace_periods(rows, target, cfg.months)
     return read_result(rows.sparkSession, target, schema, list(cfg.months))
 
 
@@ -65,7 +65,7 @@ def backfill_home_work_flows(sightings: DataFrame, pois: DataFrame, target: str,
 def run_products(sightings: DataFrame, pois: DataFrame, root: str, cfg: StayConfig) -> DataFrame:
     """Write all four products for the months of ``cfg`` from shared stages.
 
-    The stays and labelled cells of each month are stored once in the
+    The stays in labelled cells of each month are stored once in the
     checkpoint folder, then each product is written to ``root/<product>``
     (replacing its periods).  Returns ``product, rows``: the row count of
     each stored product over the run's periods, read back from storage.
@@ -76,7 +76,7 @@ def run_products(sightings: DataFrame, pois: DataFrame, root: str, cfg: StayConf
     for product in PRODUCTS:
         rows = product_rows(analyses, product)
         target = f"{root.rstrip('/')}/{product}"
-        replace_periods(rows, target)
+        replace_periods(rows, target, cfg.months)
         stored = read_result(spark, target, result_schema(rows), list(cfg.months))
         sizes.append(stored.groupBy().agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(product).alias("product"), "rows"))

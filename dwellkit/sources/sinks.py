@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,12 +58,18 @@ def append_result(df: DataFrame, target: str, period: str) -> None:
      .write.mode("append").partitionBy(PERIOD).parquet(target))
 
 
-def replace_periods(df: DataFrame, target: str) -> None:
+def replace_periods(df: DataFrame, target: str, periods: Iterable[str] | None = None) -> None:
     """Write ``df`` (which carries ``period``) replacing exactly its periods.
 
     Idempotent: running the same job again, or restarting it after a stop,
-    leaves each period complete once.
+    leaves each period complete once.  With ``periods`` these are replaced even
+    if ``df`` has no rows for them; without, only periods that have rows are.
     """
+    if periods is not None:
+        for period in periods:
+            (df.filter(F.col(PERIOD) == period).drop(PERIOD)
+             .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{PERIOD}={period}"))
+        return
     (df.write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

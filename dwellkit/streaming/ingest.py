@@ -1,21 +1,17 @@
 """Continuous ingest of sightings as they arrive.
 
-Two streaming queries share the source: clean rows are de-duplicated with
-streaming state bounded by a watermark on ``recv_time`` (copies of a row
-carry the same receipt time, and the stream arrives in receipt order, so a
-copy never falls behind the watermark), and invalid rows go to quarantine.
-Both write through Spark's file sink, whose commit log makes a restart from
-the checkpoint lose and repeat nothing.
+Every micro-batch is stored as one delivery: its valid rows that no other batch
+has stored, and its invalid rows with their reasons.  Rows may arrive in any
+order and however late; none is dropped for its age.  A batch that Spark repeats
+after a stop has the same number and replaces its own rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwellkit.functions.clock import parse_wall_clock
-from dwellkit.sources.ingest import SIGHTING_COLUMNS, _reason, sighting_checks
+from dwellkit.sources.ingest import ingest_sightings
 from dwellkit.sources.schemas import SIGHTINGS_SCHEMA
 
 
@@ -27,37 +23,11 @@ def sighting_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
-def _checked(stream: DataFrame) -> tuple[DataFrame, "F.Column"]:
-    parsed = parse_wall_clock(F.col("stime"))
-    return (stream.select(*SIGHTING_COLUMNS)
-            .withColumn("reason", _reason(sighting_checks(parsed)))), parsed
-
-
 def start_ingest(stream: DataFrame, clean_target: str, quarantine_target: str, checkpoint: str,
-                 watermark: str = "1 hour", available_now: bool = True) -> list[StreamingQuery]:
-    """Start the clean and quarantine queries; returns both handles.
-
-    Clean rows are distinct on all columns (``recv_time`` included) and stored
-    partitioned by ``date`` with a parsed ``stime``.
-    """
-    checked, parsed = _checked(stream)
-    # Watermarks need a zoned timestamp; the cast is only used to bound the
-    # state, the de-duplication key stays the stored zone-less value.
-    clean = (checked.filter(F.col("reason").isNull()).drop("reason")
-             .withColumn("_arrival", F.col("recv_time").cast("timestamp"))
-             .withWatermark("_arrival", watermark)
-             .dropDuplicates(list(SIGHTING_COLUMNS) + ["_arrival"])
-             .select("uid", parsed.alias("stime"), "date", "poi_id", "city", "province",
-                     "recv_time"))
-    quarantine = checked.filter(F.col("reason").isNotNull())
-
-    def sink(df: DataFrame, target: str, name: str, partition: list[str]):
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        if partition:
-            w = w.partitionBy(*partition)
-        w = w.trigger(availableNow=True) if available_now else w
-        return w.start(target)
-
-    return [sink(clean, clean_target, "clean", ["date"]),
-            sink(quarantine, quarantine_target, "quarantine", [])]
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the ingest of a sighting stream; both tables are those of :func:`ingest_sightings`."""
+    def store(batch: DataFrame, number: int) -> None:
+        ingest_sightings(batch, clean_target, quarantine_target, f"batch-{number:012d}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

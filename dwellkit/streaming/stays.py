@@ -9,19 +9,19 @@ A rerun of a batch id after a restart overwrites its own partition, so
 nothing is counted twice.
 
 With ``level`` "stays" or "flows" the batch then recomputes the stays of the
-buckets it touched -- from all their sums, since a late row can split or
-join stays already emitted -- and replaces those buckets of the *stays*
-table; with "flows" it also recomputes the touched periods' home-work flows
-from the stored stays and replaces those periods of the *flows* table.
-Every replaced partition carries one marker row (NULL ``uid`` / ``count``)
-so a bucket or period that became empty is replaced too; readers drop it.
+users it carries -- from all their sums, since a late row can split or join
+stays already emitted -- and stores them under its batch id.  A user's current
+stays are those of the latest batch that carried the user, so a batch's cost
+follows its own users and not the stored month.  With "flows" the home-work
+flows are rebuilt from the current stays, every ``flows_every`` batches or on
+request.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellkit.config import StayConfig
 from dwellkit.operators import positions, stays
 from dwellkit.plans.analysis import StayAnalysis
+from dwellkit.sources.sinks import replace_periods, with_period
 from dwellkit.sources.tables import place_table, typed_observations
 
 LEVELS = ("slots", "stays", "flows")
@@ -54,7 +55,7 @@ STAYS_SCHEMA = T.StructType([
     T.StructField("duration", T.LongType()),
     T.StructField("rank", T.IntegerType()),
     T.StructField("period", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 FLOWS_SCHEMA = T.StructType([
@@ -74,26 +75,18 @@ def _overwrite(df: DataFrame, target: str, *partition: str) -> None:
      .partitionBy(*partition).parquet(target))
 
 
-def _with_markers(rows: DataFrame, keys: DataFrame, schema: T.StructType) -> DataFrame:
-    """``rows`` plus one all-NULL row per key combination (the partitions to replace)."""
-    key_names = keys.columns
-    marker = keys.select(*[
-        (F.col(f.name) if f.name in key_names else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields])
-    cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-    return rows.select(*cols).unionByName(marker)
-
-
 class StayStream:
     """Maintains the sums, stays and flows tables under ``root`` from micro-batches.
 
-    ``pois`` is a static place table joined to every batch.  ``buckets`` sets
-    how finely users are grouped for recomputing stays (a batch rewrites only
-    the buckets of the users it carries).
+    ``pois`` is a static place table; a batch takes the rows of its own users
+    from it.  ``buckets`` sets how finely the stored sums are grouped by user,
+    so that a small batch reads few of them.  ``flows_every`` is the number of
+    batches between two refreshes of the flows, 0 for none but on request.
     """
 
     def __init__(self, pois: DataFrame, root: str, cfg: StayConfig | None = None,
-                 level: str = "flows", buckets: int = 64):
+                 level: str = "flows", buckets: int = 64,
+                 flows_every: int = 1):
         if level not in LEVELS:
             raise ValueError(f"level must be one of {LEVELS}")
         self.pois = place_table(pois)
@@ -101,6 +94,7 @@ class StayStream:
         self.cfg = cfg or StayConfig()
         self.level = level
         self.buckets = buckets
+        self.flows_every = flows_every
 
     @property
     def sums_path(self) -> str:
@@ -124,7 +118,8 @@ class StayStream:
         for month in self.cfg.months:
             mcfg = self.cfg.for_months(month)
             scoped = positions.scope_observations(obs, mcfg)
-            parts.append(positions.slot_sums(scoped, self.pois, mcfg)
+            places = self.pois.join(scoped.select("uid").distinct(), "uid", "left_semi")
+            parts.append(positions.slot_sums(scoped, places, mcfg)
                          .withColumn("period", F.lit(month)))
         return reduce(lambda a, b: a.unionByName(b), parts).withColumn("bucket", self._bucket())
 
@@ -136,33 +131,33 @@ class StayStream:
                    "period", "bucket", "batch_id")
         if self.level == "slots":
             return
-        stored = spark.read.schema(SUMS_SCHEMA).parquet(self.sums_path)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("period", "bucket").distinct()
-        self._refresh_stays(stored, touched)
-        if self.level == "flows":
-            self._refresh_flows(spark, touched.select("period").distinct())
+        self._refresh_stays(spark.read.schema(SUMS_SCHEMA).parquet(self.sums_path), batch_id)
+        if self.level == "flows" and self.flows_every and (batch_id + 1) % self.flows_every == 0:
+            self.refresh_flows(spark)
 
-    def _refresh_stays(self, stored: DataFrame, touched: DataFrame) -> None:
+    def _refresh_stays(self, stored: DataFrame, batch_id: int) -> None:
+        """Store the stays of the batch's users, and a row without times for each of them."""
         parts = []
         for month in self.cfg.months:
             mcfg = self.cfg.for_months(month)
-            sums = stored.filter(F.col("period") == month).join(
-                touched.filter(F.col("period") == month).select("bucket"), "bucket", "left_semi")
-            slots = positions.positions_from_sums(positions.combine_sums(sums), mcfg)
-            parts.append(stays.detect_stays(slots, mcfg)
-                         .withColumn("period", F.lit(month)).withColumn("bucket", self._bucket()))
-        rows = reduce(lambda a, b: a.unionByName(b), parts)
-        _overwrite(_with_markers(rows, touched, STAYS_SCHEMA), self.stays_path, "period", "bucket")
-
-    def _refresh_flows(self, spark: SparkSession, periods: DataFrame) -> None:
+            sums = stored.filter(F.col("period") == month)
+            users = sums.filter(F.col("batch_id") == batch_id).select("bucket", "uid").distinct()
+            slots = positions.positions_from_sums(
+                positions.combine_sums(sums.join(users, ["bucket", "uid"], "left_semi")), mcfg)
+            found = stays.detect_stays(slots, mcfg).unionByName(users.select("uid"), allowMissingColumns=True)
+            parts.append(found.withColumn("period", F.lit(month)))
+        rows = reduce(lambda a, b: a.unionByName(b), parts).withColumn("batch_id", F.lit(batch_id))
+        _overwrite(rows.select(*[F.col(f.name).cast(f.dataType) for f in STAYS_SCHEMA.fields]),
+                   self.stays_path, "period", "batch_id")
+
+    def refresh_flows(self, spark: SparkSession) -> None:
+        """Rebuild the home-work flows of every month from the current stays."""
         parts = []
         for month in self.cfg.months:
-            mcfg = self.cfg.for_months(month)
             current = read_stays(spark, self.stays_path, month)
-            flows = StayAnalysis.from_stage("stays", current, mcfg).home_work_flows
-            parts.append(flows.withColumn("period", F.lit(month)))
-        rows = reduce(lambda a, b: a.unionByName(b), parts).join(periods, "period", "left_semi")
-        _overwrite(_with_markers(rows, periods, FLOWS_SCHEMA), self.flows_path, "period")
+            flows = StayAnalysis.from_stage("stays", current, self.cfg.for_months(month)).home_work_flows
+            parts.append(with_period(flows, month))
+        replace_periods(reduce(lambda a, b: a.unionByName(b), parts), self.flows_path, self.cfg.months)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Run ``process`` on every micro-batch of ``stream``."""
@@ -182,12 +177,12 @@ class StayStream:
         return read_stays(spark, self.stays_path, month or self.cfg.months[0])
 
     def flows(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.schema(FLOWS_SCHEMA).parquet(self.flows_path)
-                .filter(F.col("count").isNotNull()))
+        return spark.read.schema(FLOWS_SCHEMA).parquet(self.flows_path)
 
 
 def read_stays(spark: SparkSession, path: str, month: str) -> DataFrame:
-    """Stored stays of one period (marker rows dropped)."""
-    return (spark.read.schema(STAYS_SCHEMA).parquet(path)
-            .filter((F.col("period") == month) & F.col("uid").isNotNull())
+    """Current stays of one period: for each user those of the latest batch with the user."""
+    latest = F.max("batch_id").over(Window.partitionBy("uid"))
+    return (spark.read.schema(STAYS_SCHEMA).parquet(path).filter(F.col("period") == month)
+            .withColumn("_latest", latest).filter((F.col("batch_id") == F.col("_latest")) & F.col("stime").isNotNull())
             .select("uid", "stime", "etime", "loncol", "latcol", "duration", "rank"))

@@ -63,6 +63,8 @@ STAGES = [
     ("stay_time_by_hour", jobs.stay_time_by_hour, reports_sql.STAY_TIME_BY_HOUR_SQL),
     ("quarantine_reasons", jobs.quarantine_reasons, reports_sql.QUARANTINE_REASONS_SQL),
     ("user_coverage_profile", jobs.user_coverage_profile, reports_sql.USER_COVERAGE_PROFILE_SQL),
+    ("trips_by_kind_and_distance", jobs.trips_by_kind_and_distance, reports_sql.TRIPS_BY_KIND_AND_DISTANCE_SQL),
+    ("night_population_by_cell", jobs.night_population_by_cell, reports_sql.NIGHT_POPULATION_BY_CELL_SQL),
     ("step_row_counts", jobs.step_row_counts, monthly_sql.STEP_ROW_COUNTS_SQL),
     ("ingest_sightings", jobs.ingest_sightings, ingest_sql.INGEST_SIGHTINGS_SQL),
     ("ingest_user_pois", jobs.ingest_user_pois, ingest_sql.INGEST_USER_POIS_SQL),

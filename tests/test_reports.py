@@ -1,6 +1,7 @@
 """Approximate reports against exact brute-force answers."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,27 @@ def test_stay_time_by_hour_adds_up_to_kind_totals(spark, folder):
                .groupBy("kind").agg(F.sum("seconds").alias("s")).collect()}
     totals = {r.kind: r.seconds for r in jobs.stay_time_by_tag_type(spark, folder).collect()}
     assert by_hour == totals
+
+
+def test_night_trips_and_range_by_hand(spark):
+    t = datetime.datetime
+    stays = spark.createDataFrame(
+        [(1, t(2023, 11, 1, 22), t(2023, 11, 3, 3), 0, 0, 104400), (1, t(2023, 11, 3, 3), t(2023, 11, 3, 4), 4, 0, 3600),
+         (2, t(2023, 11, 2, 2), t(2023, 11, 2, 4), 0, 0, 7200)],
+        "uid long, stime timestamp_ntz, etime timestamp_ntz, loncol int, latcol int, duration long")
+    nights = {(r.night.day, r.loncol): r.users for r in reports.night_population_by_cell(stays).collect()}
+    assert nights == {(2, 0): 2, (3, 4): 1}
+    trips = spark.createDataFrame([("H_0", "W_0", 0, 0, 3, 4), ("W_0", None, 3, 4, None, None), ("H_0", "H_0", 1, 1, 1, 1)],
+                                  "stype string, etype string, sloncol int, slatcol int, eloncol int, elatcol int")
+    got = {tuple(r) for r in reports.trips_by_kind_and_distance(trips).collect()}
+    assert got == {("H", "W", 3, 1), ("W", None, None, 1), ("H", "H", 0, 1)}
+    ranges = {r.uid: (r.radius_km, r.entropy) for r in reports.mobility_range_per_user(stays).collect()}
+    p = 3600 / 108000
+    assert ranges[2] == (0, 0)
+    assert ranges[1] == pytest.approx((2 * math.sqrt(p * (1 - p)), -p * math.log(p) - (1 - p) * math.log(1 - p)))
+
+
+def test_reports_store_nothing(spark, folder):
+    a = jobs.analysis(spark, folder)
+    assert a.moves.columns[0] == "uid" and "duration" in a.tagged_rows.columns
+    assert not a._stored

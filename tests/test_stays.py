@@ -103,3 +103,8 @@ def test_empty_input_keeps_schemas(spark):
         df = getattr(a, stage)
         assert df.count() == 0
         assert df.columns
+
+
+def test_a_sighting_without_place_number_is_nowhere(spark):
+    rows = sightings(spark, [(1, "2023-11-01 08:00:00", None)])
+    assert StayAnalysis(rows, pois(spark, [(1, None, A)]), StayConfig()).slots.count() == 0

@@ -1,5 +1,7 @@
 """Result tables, ingest and the monthly jobs: writes, reruns and restarts."""
 
+import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -109,3 +111,36 @@ def test_validate_user_pois(spark):
     assert clean.count() == 2
     assert sorted(r.reason for r in quarantine.collect()) == [
         "bad_lon", "bad_lon", "missing_poi_id", "zero_coordinates"]
+
+
+def test_a_rerun_that_finds_nothing_empties_its_period(spark, scratch, inputs):
+    sightings, pois = inputs
+    target = f"{scratch}/flows"
+    monthly.write_product(sightings, pois, "home_work_flows", target, StayConfig())
+    sinks.replace_periods(sinks.with_period(sinks.read_result(spark, target).drop("period").limit(3), "202312"),
+                          target, ["202312"])
+    again = monthly.write_product(sightings.limit(0), pois, "home_work_flows", target, StayConfig())
+    assert again.count() == 0
+    assert {r.period for r in sinks.read_result(spark, target).collect()} == {"202312"}
+
+
+def test_deliveries_add_up(spark, scratch):
+    clean, quarantine = f"{scratch}/clean", f"{scratch}/q"
+    day = datetime.datetime(2023, 11, 1, 9)
+
+    def delivery(*rows):
+        return spark.createDataFrame([(u, s, "20231101", 0, "V0110000", "011", day) for u, s in rows], SIGHTINGS_SCHEMA)
+
+    # Made-up rows; "?" is no time, and user 2 is delivered twice.
+    first = delivery((1, "2023-11-01 08:00:00"), (2, "2023-11-01 08:00:00"), (3, "?"))
+    second = delivery((2, "2023-11-01 08:00:00"), (4, "2023-11-01 08:10:00"), (5, "?"))
+    for name, rows in [("a", first), ("b", second), ("a", first), ("b", second)]:
+        ingest.ingest_sightings(rows, clean, quarantine, name)
+    assert sorted(r.uid for r in spark.read.parquet(clean).collect()) == [1, 2, 4]
+    assert sorted(r.uid for r in spark.read.parquet(quarantine).collect()) == [3, 5]
+
+
+def test_a_date_is_exactly_eight_digits(spark):
+    rows = [(1, "2023-11-01 08:00:00", "20231101\n", 0, "V0110000", "011", None)]
+    clean, quarantine = ingest.validate_sightings(spark.createDataFrame(rows, SIGHTINGS_SCHEMA))
+    assert clean.count() == 0 and quarantine.first().reason == "bad_date"

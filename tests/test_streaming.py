@@ -56,18 +56,35 @@ def test_stay_stream_matches_batch_after_restart(spark, parts, scratch):
     assert rows_of(flows) == rows_of(batch.home_work_flows)
 
 
-def test_ingest_stream_matches_batch_after_restart(spark, parts, scratch):
+def test_ingest_stream_loses_nothing_out_of_order(spark, parts, scratch):
     raw, _, paths = parts
-    source = f"{scratch}/source"
-    clean, quarantine, ck = f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck"
-    feed(spark, paths[:3], source)
-    for q in start_ingest(sighting_stream(spark, source, 1), clean, quarantine, ck):
-        q.awaitTermination()
-    # The last part repeats rows of the earlier ones, as a resent delivery would.
-    feed(spark, paths[3:] + paths[1:2], source)
-    for q in start_ingest(sighting_stream(spark, source, 1), clean, quarantine, ck):
-        q.awaitTermination()
-    got = spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).parquet(clean).select(
-        "uid", "stime", "date", "poi_id", "city", "province", "recv_time")
-    expected, _ = ingest.validate_sightings(raw)
-    assert rows_of(got) == rows_of(expected)
+    source, clean, quarantine = f"{scratch}/source", f"{scratch}/clean", f"{scratch}/q"
+
+    def ingest_new():
+        start_ingest(sighting_stream(spark, source, 1), clean, quarantine, f"{scratch}/ck").awaitTermination()
+
+    def stored():
+        return rows_of(spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).parquet(clean).select(*ingest.CLEAN_SIGHTING_COLUMNS))
+
+    # The newest part comes first; two parts are repeated, as a resent delivery would.
+    feed(spark, paths[::-1][:2], source)
+    ingest_new()
+    feed(spark, paths[::-1][2:] + paths[1:3], source)
+    ingest_new()
+    expected = rows_of(ingest.validate_sightings(raw)[0])
+    assert stored() == expected
+    # A batch that is repeated after a stop replaces its own rows.
+    ingest.ingest_sightings(spark.read.schema(SIGHTINGS_SCHEMA).parquet(paths[3]), clean, quarantine, f"batch-{0:012d}")
+    assert stored() == expected
+
+
+def test_repeated_batch_changes_no_stays(spark, parts, scratch):
+    raw, pois, paths = parts
+    job = StayStream(pois, scratch, StayConfig(), level="flows", buckets=8, flows_every=0)
+    batches = [spark.read.schema(SIGHTINGS_SCHEMA).parquet(p) for p in paths]
+    for number, batch in [(0, batches[3]), (1, batches[0]), (2, batches[1].union(batches[2])), (2, batches[1].union(batches[2]))]:
+        job.process(batch, number)
+    job.refresh_flows(spark)
+    batch = StayAnalysis(raw, pois, StayConfig())
+    assert rows_of(job.stays(spark)) == rows_of(batch.stays)
+    assert rows_of(job.flows(spark).drop("period")) == rows_of(batch.home_work_flows)
