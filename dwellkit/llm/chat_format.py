@@ -72,9 +72,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                      .select("tree", "branch", "leaf", F.col("up").alias("height")))
     members = chosen.select("tree", "branch", "height", F.col("leaf").alias("node"), F.lit(0).alias("up"))
     for k, level in reversed(list(enumerate(levels))):
-        above = members.join(level, ["tree", "node"]).select(
-            "tree", "branch", "height", F.col("above").alias("node"), (F.col("up") + (1 << k)).alias("up"))
-        members = members.union(above)
+        above = F.when(F.col("above").isNotNull(), F.struct(F.col("above").alias("node"), (F.col("up") + (1 << k)).alias("up")))
+        members = (members.join(level, ["tree", "node"], "left")
+                   .select("tree", "branch", "height", F.explode(F.array_compact(F.array(F.struct("node", "up"), above))).alias("at"))
+                   .select("tree", "branch", "height", "at.node", "at.up"))
     return members.select("tree", "branch", "node", (F.col("height") - F.col("up")).alias("depth"))
 
 
