@@ -83,20 +83,3 @@ def eligible_users(cells: DataFrame, days: DataFrame, cfg: StayConfig) -> DataFr
     return (days.join(cells, "uid")
             .filter((F.col("days_count") >= cfg.min_days) & (F.col("grids_count") >= cfg.min_cells))
             .select("uid", "days_count", "grids_count"))
-
-
-def user_profile(stays: DataFrame, cfg: StayConfig) -> DataFrame:
-    """Per-user coverage in one aggregation over the stays.
-
-    Columns: ``uid, days_count, grids_count, showdays_work, eligible``.
-    ``showdays_work`` is 0 for a user without a weekday (such a user has no
-    ``weekdays_per_user`` row).  This replaces three separate aggregations
-    and their joins on the labelling path.
-    """
-    date = F.to_date("stime")
-    return (stays.groupBy("uid")
-            .agg(F.count_distinct(date).alias("days_count"),
-                 F.count_distinct("loncol", "latcol").alias("grids_count"),
-                 F.count_distinct(F.when(is_weekday(date), date)).alias("showdays_work"))
-            .withColumn("eligible", (F.col("days_count") >= cfg.min_days)
-                        & (F.col("grids_count") >= cfg.min_cells)))
