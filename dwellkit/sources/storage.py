@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = _strip(spark.conf.get("spark.sql.warehouse.dir")) + "/_checkpoints"
+        if configured.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(configured)
     return _strip(sc.getCheckpointDir() or configured)
 
