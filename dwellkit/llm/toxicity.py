@@ -1,7 +1,7 @@
 """Toxic passages: a small recurrent network over overlapping windows of words.
 
-Every word is described by how strongly the word itself and its character
-n-grams point to toxic documents.  A bidirectional gated recurrent network reads
+Every word is described by how strongly the word itself, its beginnings and its
+character n-grams point to toxic documents.  A bidirectional gated recurrent network reads
 these inputs, attention pools its states, and a document scores as its most
 toxic window.  Training and scoring are plain numpy.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.llm.hashing import Buffer, in_chunks
+from dwellkit.llm.hashing import Buffer, in_chunks, shingle_sets
 
 
 @dataclass(frozen=True)
@@ -24,12 +24,14 @@ class ToxicityConfig:
     """Network and training sizes.
 
     ``sample`` bounds the labelled documents that training reads and
-    ``sample_chars`` their text; everything else covers all rows.
+    ``sample_chars`` their text; everything else covers all rows.  ``stems`` and
+    ``grams`` are the byte lengths of word beginnings and of n-grams.
     """
 
     window: int = 64
     hidden: int = 12
     grams: tuple[int, ...] = (4, 6)
+    stems: tuple[int, ...] = (5, 8)
     buckets: int = 1 << 18
     sample: int = 6000
     sample_chars: int = 40_000_000
@@ -42,19 +44,22 @@ class ToxicityConfig:
 
 
 class Evidence:
-    """Smoothed log-odds of toxic documents per hashed word and character n-gram."""
+    """Smoothed log-odds of toxic documents per hashed word, word beginning and character n-gram."""
 
     def __init__(self, config: ToxicityConfig):
         self.config = config
-        self.kinds = 1 + len(config.grams)
+        self.kinds = 1 + len(config.stems) + len(config.grams)
         self.tables = np.zeros((self.kinds, config.buckets), dtype=np.float32)
 
     def keys(self, texts: list[bytes]) -> tuple[Buffer, list[tuple[np.ndarray, np.ndarray]]]:
-        """For each kind: bucket of every word or n-gram, and the word it belongs to."""
+        """For each kind: bucket of every word, beginning or n-gram, and the word it belongs to."""
         buffer = Buffer([t.lower() for t in texts])
         mask = np.uint64(self.config.buckets - 1)
         out = [((buffer.words() & mask).astype(np.int64), np.arange(len(buffer.starts)))]
         lengths = buffer.ends - buffer.starts
+        for n in self.config.stems:
+            stem = buffer.hash_spans(buffer.starts, np.minimum(buffer.ends, buffer.starts + n))
+            out.append(((stem & mask).astype(np.int64), out[0][1]))
         for n in self.config.grams:
             count = np.maximum(lengths - n + 1, 0)
             word = np.repeat(np.arange(len(lengths)), count)
@@ -84,13 +89,13 @@ class Evidence:
         self.tables = (np.log(rate / (1 - rate)) - np.log(share / (1 - share))).astype(np.float32)
 
     def inputs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Features of every word (word, strongest n-gram of each length), and each text's first word."""
+        """Features of every word (word, its beginnings, strongest n-gram of each length), and each text's first word."""
         buffer, keys = self.keys(texts)
         out = np.zeros((len(buffer.starts), self.kinds), dtype=np.float32)
         for kind, (bucket, word) in enumerate(keys):
             value = self.tables[kind][bucket]
-            if kind == 0:
-                out[:, 0] = value
+            if kind <= len(self.config.stems):
+                out[:, kind] = value
             elif len(word):
                 first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
                 out[word[first], kind] = np.maximum.reduceat(value, first)
@@ -232,6 +237,8 @@ def train_toxicity(texts: list[bytes], toxic: np.ndarray, config: ToxicityConfig
 
     The network must not see evidence that was counted on its own training text,
     so counts of each fold are taken out of the evidence for that fold's texts.
+    Near copies would carry such evidence from fold to fold, so one of each group
+    is learned from.
     A toxic document need not be toxic all over: after every pass its windows are
     weighted by how toxic they look, so the label settles on the right ones.
     Finally the documents' own scores are calibrated to their labels.
@@ -239,7 +246,11 @@ def train_toxicity(texts: list[bytes], toxic: np.ndarray, config: ToxicityConfig
     evidence = Evidence(config)
     toxic = np.asarray(toxic, dtype=np.int64)
     rng = np.random.default_rng(config.seed)
-    fold = rng.permutation(len(texts)) % config.folds
+    # near copies mostly share their smallest shingle hash
+    near = np.array([s[0] if len(s) else 0 for s in shingle_sets((t.lower() for t in texts), 3)], dtype=np.uint64)
+    one = np.unique(np.stack([near, toxic.astype(np.uint64)]), axis=1, return_index=True)[1]
+    texts, toxic, near = [texts[i] for i in one], toxic[one], near[one]
+    fold = (near % np.uint64(config.folds)).astype(np.int64)
     parts = [[texts[i] for i in np.flatnonzero(fold == k)] for k in range(config.folds)]
     counts = [evidence.count(part, toxic[fold == k]) for k, part in enumerate(parts)]
     sizes = [np.bincount(toxic[fold == k], minlength=2) + 0.5 for k in range(config.folds)]
@@ -289,11 +300,12 @@ def _fit(network: Network, x: np.ndarray, real: np.ndarray, label: np.ndarray, o
                                  rng.choice(negative, config.batch // 2)]) if len(negative) else positive
         odds, kept = network.forward(x[:, chosen], real[:, chosen], keep=True)
         error = (_sigmoid(odds) - label[chosen]) / len(chosen)
+        rate = config.rate * (1 - (step - 1) / config.steps)
         for name, g in network.gradients(kept, error).items():
             first, second = moment[name]
             first += 0.1 * (g - first)
             second += 0.01 * (g * g - second)
-            network.weights[name] -= (config.rate * (first / (1 - 0.9 ** step))
+            network.weights[name] -= (rate * (first / (1 - 0.9 ** step))
                                       / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
 
 
