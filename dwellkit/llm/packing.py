@@ -23,6 +23,9 @@ from dwellkit.sources.storage import durable
 #: How the vocabulary's training split text before merging bytes.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+#: The vocabulary's only token outside the rank file, next after its last rank.
+END_OF_TEXT = "<|endoftext|>"
+
 
 @dataclass(frozen=True)
 class PackingConfig:
@@ -47,13 +50,14 @@ class PackingConfig:
 def tokenizer(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def document_ids(text: str | None, config: PackingConfig) -> np.ndarray:
     """Token ids of a text, then the end id."""
     encoding = tokenizer(os.path.join(config.folder or os.environ["TOKENIZER_DIR"], config.ranks))
-    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
     return np.append(ids, np.uint32(config.end_id)).astype("<u4")
 
 
