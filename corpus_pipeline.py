@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellkit.llm.decontamination import drop_contaminated_documents
 from dwellkit.llm.jobs import toxicity_model
 from dwellkit.llm.line_templates import drop_recurring_lines
-from dwellkit.llm.near_duplicates import near_duplicate_components
+from dwellkit.llm.near_duplicates import drop_near_duplicates
 from dwellkit.llm.packing import pack_documents
 from dwellkit.llm.toxicity import drop_toxic_documents
 from dwellkit.sources.storage import checkpoint_root, fresh_path
@@ -32,8 +32,7 @@ def without_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    extra = near_duplicate_components(docs).where("NOT kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _bytes_matrix(column: pa.Array) -> np.ndarray:
 
 def document_signatures(docs: DataFrame, id_column: str, text_column: str,
                         config: NearDuplicateConfig) -> DataFrame:
-    """``(id, n_shingles, set_hash, signature, bands)`` of each row; NULLs for an empty set."""
+    """``(id, text_hash, n_shingles, set_hash, signature, bands)`` of each row; NULLs for an empty set."""
     rng = np.random.default_rng(7)
     factor = (rng.integers(0, 1 << 32, config.hashes, dtype=np.uint32) | np.uint32(1))[:, None]
     shift = rng.integers(0, 1 << 32, config.hashes, dtype=np.uint32)[:, None]
@@ -110,12 +110,14 @@ def document_signatures(docs: DataFrame, id_column: str, text_column: str,
                              mix(bands + salts).view(np.int64)))
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
+                [batch.column(0), batch.column(2), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
                  pa.array(columns[2], pa.binary()), pa.array(columns[3], pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "set_hash", "signature", "bands"])
+                names=["id", "text_hash", "n_shingles", "set_hash", "signature", "bands"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")
-                       ).mapInArrow(describe, "id long, n_shingles long, set_hash binary, signature binary, bands array<long>")
+    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"),
+                       F.xxhash64(text_column).alias("text_hash")
+                       ).mapInArrow(describe, "id long, text_hash long, n_shingles long, set_hash binary, "
+                                              "signature binary, bands array<long>")
 
 
 def _similar_pairs(pairs: DataFrame, classes: DataFrame, similarity: float,
@@ -276,7 +278,8 @@ def near_duplicate_components(docs: DataFrame, config: NearDuplicateConfig = Nea
 
     Returns one row per input row: ``id_column``, ``n_shingles`` (size of the
     document's set), ``component_id`` (smallest id reachable over links, itself
-    included) and ``kept`` (the id is its component's smallest).
+    included), ``kept`` (the id is its component's smallest) and ``text_hash``
+    (xxhash64 of the text, which tells rows with the same id apart).
 
     Documents with equal sets form one class, compared once, however many there
     are.  Texts that are NULL, empty or blank have an empty set and stay alone.
@@ -294,7 +297,25 @@ def near_duplicate_components(docs: DataFrame, config: NearDuplicateConfig = Nea
     resolved = (classes.select("set_hash", "id")
                 .join(components.withColumnRenamed("node", "id"), "id", "left")
                 .select("set_hash", F.coalesce("component", "id").alias("component_id")))
-    result = described.select("id", "n_shingles", "set_hash").join(resolved, "set_hash", "left")
+    result = described.select("id", "text_hash", "n_shingles", "set_hash").join(resolved, "set_hash", "left")
     component = F.coalesce("component_id", "id")
     return result.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
+                         F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"), "text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDuplicateConfig(),
+                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, with all columns of ``docs``.
+
+    The row with the group's smallest id stays, once if it is repeated.  An id
+    that is repeated with another text loses only the rows whose text is a
+    duplicate.  Rows with a NULL id go if a row with an id has such a text, and
+    stay otherwise.  Texts without words all stay.
+    """
+    found = near_duplicate_components(docs, config, id_column, text_column).where("n_shingles > 0").select(
+        F.col(id_column).alias("_near_id"), F.col("text_hash").alias("_near_hash"), "component_id", "kept")
+    extra = found.where("component_id IS NOT NULL AND NOT kept").select("_near_id", "_near_hash")
+    repeated = durable(found.where("kept").groupBy("_near_id", "_near_hash").count().where("count > 1").select("_near_id", "_near_hash"))
+    same = F.col(id_column).cast("long").eqNullSafe(F.col("_near_id")) & (F.xxhash64(text_column) == F.col("_near_hash"))
+    once = docs.join(repeated, same).dropDuplicates(["_near_id", "_near_hash"]).select(docs.columns)
+    return docs.join(extra.union(repeated), same, "left_anti").union(once)

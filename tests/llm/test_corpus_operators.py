@@ -19,7 +19,7 @@ from dwellkit.llm import jobs
 from dwellkit.llm.chat_format import format_conversations, linear_threads, read_loss, read_turns
 from dwellkit.llm.decontamination import benchmark_hits, drop_contaminated_documents
 from dwellkit.llm.line_templates import TemplateConfig, drop_recurring_lines
-from dwellkit.llm.near_duplicates import NearDuplicateConfig, near_duplicate_components
+from dwellkit.llm.near_duplicates import NearDuplicateConfig, drop_near_duplicates, near_duplicate_components
 from dwellkit.llm.packing import PackingConfig, document_ids, pack_documents, piece_starts
 from dwellkit.llm.quality_model import score_quality
 from dwellkit.llm.quality_rules import apply_quality_rules
@@ -67,9 +67,21 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r.kept for r in got] == [c == i for i, (_, c) in enumerate(expected)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " more"), (3, b), (3, a), (None, b), (None, c), (4, ""), (5, None), (4, ""), (6, d)]
+    table = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id int, text string, kept string, component_id int")
+    kept = drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    expected = [(1, a), (3, b), (None, c), (4, ""), (5, None), (4, ""), (6, d)]
+    assert collections.Counter(tuple(r)[:2] for r in kept.collect()) == collections.Counter(expected)
+    assert drop_near_duplicates(table.limit(0)).count() == 0
+
+
 def test_packing_is_gapless_and_near_the_bound(spark):
     rng = random.Random(2)
-    texts = ODD + [prose(rng, rng.choice((5, 40, 300, 900))) for _ in range(150)]
+    texts = [*ODD, "one<|endoftext|> two <|endoftext|>"] + [prose(rng, rng.choice((5, 40, 300, 900))) for _ in range(150)]
     config = PackingConfig()
     rows = pack_documents(documents(spark, texts), config).collect()
     names = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
