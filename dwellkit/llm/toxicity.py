@@ -277,8 +277,9 @@ def train_toxicity(texts: list[bytes], toxic: np.ndarray, config: ToxicityConfig
     network = Network(evidence.kinds, config.hidden, config.seed)
     if not toxic.any() or toxic.all():
         return ToxicityModel(config, evidence, network, 0.0, 10.0 if toxic.any() else -10.0)
-    _fit(network, np.concatenate(features, axis=1), np.concatenate(reals, axis=1),
-         np.concatenate(labels), np.concatenate(owner), config, rng)
+    features, reals = np.concatenate(features, axis=1), np.concatenate(reals, axis=1)  # frees the parts
+    _fit(network, features, reals, np.concatenate(labels), np.concatenate(owner), config, rng)
+    del features, reals
     odds = np.concatenate([document_log_odds(network, x, first, config.window) for x, first, _ in texts_read])
     return ToxicityModel(config, evidence, network, *calibrate(odds, np.concatenate([t[2] for t in texts_read])))
 
@@ -291,8 +292,8 @@ def _fit(network: Network, x: np.ndarray, real: np.ndarray, label: np.ndarray, o
     weight = np.ones(len(positive))
     for step in range(1, config.steps + 1):
         if step % 100 == 1 and step > 1:
-            odds = np.concatenate([network.forward(x[:, positive[k:k + 4096]], real[:, positive[k:k + 4096]])[0]
-                                   for k in range(0, len(positive), 4096)])
+            odds = np.concatenate([network.forward(x[:, positive[k:k + 512]], real[:, positive[k:k + 512]])[0]
+                                   for k in range(0, len(positive), 512)])
             best = np.full(owner.max() + 1, -np.inf)
             np.maximum.at(best, owner[positive], odds)
             weight = np.exp(np.maximum(odds - best[owner[positive]], -20))
