@@ -95,7 +95,9 @@ def slot_positions(located: DataFrame, cfg: StayConfig) -> DataFrame:
 
 
 def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
-    """Additive coordinate sums per user and slot: ``uid, slot, sum_lon, n_lon, sum_lat, n_lat``.
+    """Additive coordinate sums per user and slot: ``uid, slot, sum_lon, n_lon, sum_lat, n_lat, located``.
+
+    ``located`` is the number of rows that ``locate_observations`` has for the slot.
 
     Observations are first counted per ``(uid, poi_id, slot)`` -- a map-side
     combined aggregate -- so a hot device reaches the next step with at most
@@ -137,7 +139,8 @@ def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
             .agg(F.sum(F.col("_sx") * n).alias("sum_lon"),
                  F.sum(F.when(F.col("_cx") > 0, F.col("_cx") * n)).alias("n_lon"),
                  F.sum(F.col("_sy") * n).alias("sum_lat"),
-                 F.sum(F.when(F.col("_cy") > 0, F.col("_cy") * n)).alias("n_lat")))
+                 F.sum(F.when(F.col("_cy") > 0, F.col("_cy") * n)).alias("n_lat"),
+                 F.sum(F.col("_places") * n).alias("located")))
 
 
 def combine_sums(sums: DataFrame) -> DataFrame:
@@ -147,15 +150,10 @@ def combine_sums(sums: DataFrame) -> DataFrame:
 
 
 def positions_from_sums(sums: DataFrame, cfg: StayConfig) -> DataFrame:
-    """Slot positions from coordinate sums: the cell of the mean on each axis."""
-    return _grid_means(sums, F.col("sum_lon") / F.col("n_lon"),
-                       F.col("sum_lat") / F.col("n_lat"), cfg)
-
-
-def slot_positions_from_scope(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
-    """``slot_positions`` of the located observations, pre-aggregated before the join.
+    """Slot positions from coordinate sums: the cell of the mean on each axis.
 
     Same cells as ``slot_positions(locate_observations(...))``; the means
     differ from a row-by-row average only by floating-point rounding.
     """
-    return positions_from_sums(slot_sums(scoped, pois, cfg), cfg)
+    return _grid_means(sums, F.col("sum_lon") / F.col("n_lon"),
+                       F.col("sum_lat") / F.col("n_lat"), cfg)

@@ -73,9 +73,14 @@ class StayAnalysis:
     def slotted(self) -> DataFrame:
         return positions.with_time_slot(self.located, self.cfg)
 
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Coordinate sums and located rows per user and slot."""
+        return positions.slot_sums(self.scoped, self.pois, self.cfg)
+
     @cached_property
     def slots(self) -> DataFrame:
-        return positions.slot_positions_from_scope(self.scoped, self.pois, self.cfg)
+        return positions.positions_from_sums(self.sums, self.cfg)
 
     # -- stays ---------------------------------------------------------------------
     @cached_property

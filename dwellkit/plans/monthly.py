@@ -83,22 +83,23 @@ def run_products(sightings: DataFrame, pois: DataFrame, root: str, cfg: StayConf
     return reduce(lambda x, y: x.unionByName(y), sizes)
 
 
-STEP_NAMES = ("scope_observations", "locate_observations", "slot_positions", "merge_runs",
-              "extract_stays", "cell_dwell", "eligible_users", "all_places")
-
-
 def step_row_counts(analysis: StayAnalysis) -> DataFrame:
-    """Row counts after each stage, to see where data falls away (one job, shared stages)."""
-    frames = {
-        "scope_observations": analysis.scoped,
-        "locate_observations": analysis.located,
-        "slot_positions": analysis.slots,
-        "merge_runs": analysis.merged,
-        "extract_stays": analysis.stays,
-        "cell_dwell": analysis.dwell,
-        "eligible_users": analysis.eligible,
-        "all_places": analysis.places,
-    }
-    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("step"), "rows")
-             for name, df in frames.items()]
-    return reduce(lambda x, y: x.unionByName(y), parts)
+    """Row counts after each stage, to see where data falls away.
+
+    The sums per user and slot and the merged runs are stored once; every later
+    count reads them, so only the first one reads the sightings again.
+    """
+    analysis.store("sums", "merged")
+    rows = F.count(F.lit(1))
+    is_cell = F.col("cell_row")
+    counted = [
+        analysis.scoped.agg(rows.alias("scope_observations")),
+        analysis.sums.agg(F.coalesce(F.sum("located"), F.lit(0)).alias("locate_observations")),
+        analysis.slots.agg(rows.alias("slot_positions")),
+        analysis.merged.agg(rows.alias("merge_runs")),
+        analysis.labelled_stays.agg(
+            rows.alias("extract_stays"), F.count_if(is_cell).alias("cell_dwell"),
+            F.count_if((F.col("rank") == 1) & F.col("eligible")).alias("eligible_users"),
+            F.count_if(is_cell & F.col("activity_tag").isNotNull()).alias("all_places")),
+    ]
+    return reduce(lambda x, y: x.unionByName(y), [c.unpivot([], c.columns, "step", "rows") for c in counted])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from dwellkit import jobs
+from dwellkit.plans.monthly import step_row_counts
 
 
 def plan_of(df) -> str:
@@ -82,6 +83,13 @@ def test_region_counts_are_aggregated_before_the_region_join(spark, folder):
     assert plan.index("Join") < plan.index("HashAggregate")
 
 
+def test_step_counts_read_the_sightings_twice(spark, folder):
+    """Once for the stored sums, with the places, and once for the scoped rows."""
+    analysis = jobs.analysis(spark, folder)
+    assert plan_of(analysis.sums).count("FileScan parquet") == 2
+    assert plan_of(step_row_counts(analysis)).count("FileScan parquet") == 1
+
+
 def _exchanges(df) -> int:
     return len(re.findall(r"Exchange ", plan_of(df).split("== Initial Plan ==")[0]))
 
