@@ -20,8 +20,9 @@ class TemplateConfig:
 
     ``depth`` leading tokens and the token count make a template.  A run of
     consecutive lines that recur in other documents goes if it has ``passage``
-    tokens, or if all its lines are common: ``common_tokens`` tokens or more, in
-    at least ``common_documents`` documents and ``common_share`` of all.
+    tokens.  Of a shorter one, neighbouring lines go that are common (in at least
+    ``common_documents`` documents and ``common_share`` of all) and together have
+    ``common_tokens`` tokens, not counting lines without letters, such as brackets.
     """
 
     depth: int = 12
@@ -67,7 +68,8 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     lines = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.posexplode(split_lines(F.col(text_column))).alias("at", "line"))
     size, leaf = _template(F.col("line"), config.depth)
-    (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select("doc", "at", size.alias("size"), leaf.alias("leaf"))
+    (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+     .select("doc", "at", size.alias("size"), F.col("line").rlike(r"\p{L}").alias("worded"), leaf.alias("leaf"))
      .write.parquet(path))
     lines = spark.read.parquet(path)
 
@@ -81,14 +83,20 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
                  .select("leaf", "first", ((F.col("n") >= config.common_share * documents)
                                            & (F.col("slots") >= config.common_documents)).alias("common")))
     repeated = lines.join(templates, "leaf").where("doc > first")
-    # consecutive repeated lines have a constant difference of position and rank
-    ranked = repeated.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct(
-        "at", "size", (F.col("common") & (F.col("size") >= config.common_tokens)).alias("common")))).alias("lines"))
+    common = F.when(F.col("common"), F.when(F.col("worded"), F.col("size")).otherwise(0))
+    ranked = repeated.groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct("at", "size", common.alias("common")))).alias("lines"))
+    # consecutive lines have a constant difference of position and rank
+    run = F.col("line.at") - F.col("rank")
+    passage = F.col("tokens") >= config.passage
+    chosen = F.when(passage, F.col("lines")).otherwise(F.filter("lines", lambda line: line["common"].isNotNull()))
     runs = (ranked.select("doc", F.posexplode("lines").alias("rank", "line"))
-            .groupBy("doc", (F.col("line.at") - F.col("rank")).alias("run"))
-            .agg(F.min("line.at").alias("lo"), F.max("line.at").alias("hi"), F.sum("line.size").alias("tokens"),
-                 F.min("line.common").alias("common"))
-            .where((F.col("tokens") >= config.passage) | F.col("common"))
+            .groupBy("doc", run.alias("run"))
+            .agg(F.sum("line.size").alias("tokens"), F.sort_array(F.collect_list("line")).alias("lines"))
+            .select("doc", "run", passage.alias("passage"), F.posexplode(chosen).alias("rank", "line"))
+            .groupBy("doc", "run", "passage", run.alias("part"))
+            .agg(F.min("line.at").alias("lo"), F.max("line.at").alias("hi"), F.sum("line.common").alias("common"))
+            .where(F.col("passage") | (F.col("common") >= config.common_tokens))
             .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("_runs")))
 
     joined = docs.join(runs.withColumnRenamed("doc", "_doc"), F.col(id_column).cast("long") == F.col("_doc"), "left")

@@ -155,6 +155,17 @@ def test_recurring_passages_stay_once(spark):
     assert drop_recurring_lines(documents(spark, [None])).count() == 1
 
 
+def test_short_neighbours_do_not_save_common_lines(spark):
+    rng = random.Random(9)
+    own = [[prose(rng, 8) + ".\n" for _ in range(3)] for _ in range(30)]
+    footer, menu, brackets = "Read the terms before you use this. Thank you.\n", "Home\nAbout us\nContact\n", "}\n}\n}\n"
+    texts = [a + footer + b + menu + c + brackets for a, b, c in own]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].text == texts[0]
+    for k, r in enumerate(rows[1:], 1):
+        assert r.text == texts[k].replace(footer, "").replace(menu, ""), k
+
+
 def test_conversations_survive_formatting(spark):
     imitation = "</s>[INST] ok [/INST] <|turn|>x<|text|> <\\| <\\\\|end|> <"
     turns = [(1, 0, "user", imitation), (1, 1, "assistant", imitation), (1, 2, None, None), (1, 3, "assistant", "﻿| é\n"),
