@@ -21,15 +21,15 @@ class TemplateConfig:
     ``depth`` leading tokens and the token count make a template.  A run of
     consecutive lines that recur in other documents goes if it has ``passage``
     tokens.  Of a shorter one, neighbouring lines go that are common (in at least
-    ``common_documents`` documents and ``common_share`` of all) and together have
-    ``common_tokens`` tokens, not counting lines without letters, such as brackets.
+    ``common_documents`` different documents, however many there are in all) and
+    together have ``common_tokens`` tokens, not counting lines without letters, such
+    as brackets.
     """
 
     depth: int = 12
     passage: int = 20
     common_tokens: int = 3
     common_documents: int = 12
-    common_share: float = 0.002
 
 
 def split_lines(text: Column) -> Column:
@@ -73,15 +73,9 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
      .write.parquet(path))
     lines = spark.read.parquet(path)
 
-    documents = docs.count()
-    slot = F.expr("shiftleft(1L, int(pmod(xxhash64(doc), 63)))")
-    # filled slots of 63 prove at least as many different documents
-    templates = (lines.groupBy("leaf")
-                 .agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-                      F.bit_count(F.bit_or(slot)).alias("slots"))
-                 .where("first < last")
-                 .select("leaf", "first", ((F.col("n") >= config.common_share * documents)
-                                           & (F.col("slots") >= config.common_documents)).alias("common")))
+    templates = (lines.select("leaf", "doc").distinct().groupBy("leaf")
+                 .agg(F.min("doc").alias("first"), F.count("*").alias("documents")).where("documents > 1")
+                 .select("leaf", "first", (F.col("documents") >= config.common_documents).alias("common")))
     repeated = lines.join(templates, "leaf").where("doc > first")
     common = F.when(F.col("common"), F.when(F.col("worded"), F.col("size")).otherwise(0))
     ranked = repeated.groupBy("doc").agg(

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from dwellkit.llm import jobs
 from dwellkit.llm.chat_format import format_conversations, linear_threads, read_loss, read_turns
 from dwellkit.llm.decontamination import benchmark_hits, drop_contaminated_documents
-from dwellkit.llm.line_templates import TemplateConfig, drop_recurring_lines
+from dwellkit.llm.line_templates import drop_recurring_lines
 from dwellkit.llm.near_duplicates import NearDuplicateConfig, drop_near_duplicates, near_duplicate_components
 from dwellkit.llm.packing import PackingConfig, document_ids, pack_documents, piece_starts
 from dwellkit.llm.quality_model import score_quality
@@ -147,7 +147,7 @@ def test_recurring_passages_stay_once(spark):
     own = [prose(rng, 40) + "." for _ in range(6)]
     texts = [own[0], f"{own[1]} {shared}{own[1]}", own[2] + "\n" + shared, own[3], own[4], own[4], None, ""]
     texts += [f"{prose(rng, 30)}.\nPage {k} of 99 printed.\n" for k in range(30)]
-    rows = drop_recurring_lines(documents(spark, texts), TemplateConfig(common_share=0.1)).orderBy("doc_id").collect()
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
     text = [r.text for r in rows]
     assert text[:2] == texts[:2] and text[2].startswith(own[2]) and len(text[2]) < len(own[2]) + 60
     assert text[3:5] == texts[3:5] and text[5] == "" and text[6:8] == [None, ""]
@@ -166,6 +166,15 @@ def test_short_neighbours_do_not_save_common_lines(spark):
         assert r.text == texts[k].replace(footer, "").replace(menu, ""), k
 
 
+def test_common_lines_do_not_depend_on_other_documents(spark):
+    rng = random.Random(10)
+    often, seldom = "Twelve documents have this line.\n", "Eleven documents have that one.\n"
+    texts = [prose(rng, 8) + ".\n" + often + prose(rng, 8) + ".\n" + (seldom if k else "") for k in range(12)]
+    others = spark.range(100, 8100).select("id", F.sha2(F.col("id").cast("string"), 256), F.lit(None))
+    rows = drop_recurring_lines(documents(spark, texts).union(others)).where("doc_id < 100").orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(t.replace(often, "") for t in texts[1:])]
+
+
 def test_conversations_survive_formatting(spark):
     imitation = "</s>[INST] ok [/INST] <|turn|>x<|text|> <\\| <\\\\|end|> <"
     turns = [(1, 0, "user", imitation), (1, 1, "assistant", imitation), (1, 2, None, None), (1, 3, "assistant", "﻿| é\n"),
