@@ -1,4 +1,4 @@
-"""Line de-duplication with a fixed-depth tree of line templates."""
+"""Line de-duplication with line templates."""
 
 from __future__ import annotations
 
@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from dwellkit.sources.storage import checkpoint_root, fresh_path
 
-_SPACE = r"[\x20\x09-\x0D]+"
 #: After a line break, or after the blank that follows a sentence end.
 _BOUNDARY = r"(?<=\n)|(?<=[.!?]\x20)"
+#: A token with a digit.
+_NUMBER = r"(?<![^\x20])[^\x200-9]*+[0-9][^\x20]*+"
 
 
 @dataclass(frozen=True)
 class TemplateConfig:
     """When a recurring template is dropped.
 
-    ``depth`` leading tokens and the token count make a template.  A run of
+    Numbers are variable fields of a line with at least ``words`` words, if these
+    outnumber them; any other line recurs only with the same numbers.  A run of
     consecutive lines that recur in other documents goes if it has ``passage``
     tokens.  Of a shorter one, neighbouring lines go that are common (in at least
     ``common_documents`` different documents, however many there are in all) and
@@ -26,7 +28,7 @@ class TemplateConfig:
     as brackets.
     """
 
-    depth: int = 12
+    words: int = 3
     passage: int = 20
     common_tokens: int = 3
     common_documents: int = 12
@@ -37,15 +39,16 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _BOUNDARY)
 
 
-def _template(line: Column, depth: int) -> tuple[Column, Column]:
-    """Token count, and the leaf of the template tree as a hash.
+def _template(line: Column, words: int) -> tuple[Column, Column]:
+    """Token count, and the template as a hash of all tokens.
 
-    Tokens with a digit are variable fields, as is everything behind the leading
-    ``depth`` tokens.
+    Tokens with a digit are variable fields where enough words with letters are fixed.
     """
-    tokens = F.split(F.trim(F.regexp_replace(line, r"[\x09-\x0D]+", " ")), _SPACE)
-    fixed = F.regexp_replace(F.array_join(F.slice(tokens, 1, depth), " "), r"[^\x20]*[0-9][^\x20]*", "<*>")
-    return F.size(tokens), F.xxhash64(F.size(tokens), fixed)
+    text = F.trim(F.regexp_replace(line, r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
+    general = F.regexp_replace(text, _NUMBER, "<*>")
+    fixed = F.regexp_count(general, F.lit(r"\p{L}[^\x20]*"))
+    enough = (fixed >= words) & (fixed > F.regexp_count(text, F.lit(_NUMBER)))
+    return F.size(F.split(text, " ")), F.xxhash64(F.when(text.rlike("[0-9]") & enough, general).otherwise(text))
 
 
 def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfig(), id_column: str = "doc_id",
@@ -67,7 +70,7 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     path = fresh_path(checkpoint_root(spark), "lines")
     lines = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.posexplode(split_lines(F.col(text_column))).alias("at", "line"))
-    size, leaf = _template(F.col("line"), config.depth)
+    size, leaf = _template(F.col("line"), config.words)
     (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
      .select("doc", "at", size.alias("size"), F.col("line").rlike(r"\p{L}").alias("worded"), leaf.alias("leaf"))
      .write.parquet(path))

@@ -175,6 +175,16 @@ def test_common_lines_do_not_depend_on_other_documents(spark):
     assert [r.text for r in rows] == [texts[0], *(t.replace(often, "") for t in texts[1:])]
 
 
+def test_different_tables_and_sentence_ends_stay(spark):
+    rng = random.Random(11)
+    start = prose(rng, 8) + " " + prose(rng, 8)
+    tables = ["".join(f"| {rng.random()} | {rng.random()} | {rng.random()} |\n" for _ in range(9)) for _ in range(15)]
+    endings = [f"{start} {prose(rng, 8)}.\n" for _ in range(15)]
+    texts = [*tables, *endings, tables[3], endings[3]]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*tables, *endings, "", ""]
+
+
 def test_conversations_survive_formatting(spark):
     imitation = "</s>[INST] ok [/INST] <|turn|>x<|text|> <\\| <\\\\|end|> <"
     turns = [(1, 0, "user", imitation), (1, 1, "assistant", imitation), (1, 2, None, None), (1, 3, "assistant", "﻿| é\n"),
