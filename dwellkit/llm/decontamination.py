@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellkit.sources.storage import durable
+
 #: Bytes of words: digits, letters (A to Z become a to z) and everything beyond ASCII.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
                for b in range(256))
@@ -73,15 +76,78 @@ class PassageFinder:
         return ranges, items
 
 
-def _send_finder(benchmark: DataFrame, window: int, item_column: str, text_column: str, max_words: int) -> Broadcast:
-    """Build the automaton of a benchmark of bounded size and broadcast it, pickled."""
+def in_parts(items: Iterable[tuple[int, str | None]], window: int, max_words: int) -> Iterator[list[tuple[int, str]]]:
+    """Items in parts of about ``max_words`` words, one part at least.
+
+    A longer item continues in the next part, where its last ``window - 1`` words
+    are repeated, so that no window is lost.
+    """
+    part, room, parts = [], max_words, 0
+    for item, text in items:
+        words, at = normal_words(text), 0
+        while at == 0 or at + window <= len(words):
+            piece = words[at:at + max(room, window)]
+            part.append((item, b" ".join(piece).decode("utf-8", "surrogatepass")))
+            at += max(len(piece) - window + 1, 1)
+            room -= len(piece)
+            if room <= 0:
+                yield part
+                part, room, parts = [], max_words, parts + 1
+    if part or not parts:
+        yield part
+
+
+def _send_finders(benchmark: DataFrame, window: int, item_column: str, text_column: str, max_words: int) -> list[Broadcast]:
+    """Build the automaton of each part of a benchmark and broadcast it, pickled."""
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(text_column).cast("string").alias("said")
                              ).where("item IS NOT NULL")
-    size = items.agg(F.sum(F.length("said"))).first()[0] or 0
-    if size > 8 * max_words:
-        raise ValueError(f"the benchmark has {size} characters, more than {8 * max_words}; pass it in parts")
-    return benchmark.sparkSession.sparkContext.broadcast(
-        pickle.dumps(PassageFinder(map(tuple, items.collect()), window)))
+    return [benchmark.sparkSession.sparkContext.broadcast(pickle.dumps(PassageFinder(part, window)))
+            for part in in_parts(map(tuple, items.toLocalIterator()), window, max_words)]
+
+
+def _merged(ranges: Iterable[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Join ranges (first and last word, first and last character) that overlap or touch."""
+    out: list[tuple[int, int, int, int]] = []
+    for lo, hi, start, end in sorted(ranges):
+        if out and out[-1][1] >= lo:
+            before = out.pop()
+            lo, hi, start, end = before[0], max(hi, before[1]), before[2], max(end, before[3])
+        out.append((lo, hi, start, end))
+    return out
+
+
+_RANGE = "struct<lo: int, hi: int, start: int, end: int>"
+
+
+def _scan(docs: DataFrame, finder: Broadcast) -> DataFrame:
+    """``row, id, n_words, items, ranges`` of every row of ``row, id, text`` for one part of the benchmark."""
+    kind = pa.struct([(name, pa.int32()) for name in ("lo", "hi", "start", "end")])
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = pickle.loads(finder.value)
+        for batch in batches:
+            n_words, found, places = [], [], []
+            for text in batch.column(2):
+                text = text.as_py()
+                words = normal_words(text)
+                ranges, items = passages.find(words)
+                n_words.append(len(words))
+                found.append(sorted(items))
+                at = word_offsets(text) if ranges else []
+                places.append([{"lo": lo, "hi": hi, "start": at[lo][0], "end": at[hi - 1][1]} for lo, hi in ranges])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(n_words, pa.int64()), pa.array(found, pa.list_(pa.int64())),
+                 pa.array(places, pa.list_(kind))], names=["row", "id", "n_words", "items", "ranges"])
+
+    return docs.mapInArrow(scan, f"row long, id long, n_words long, items array<long>, ranges array<{_RANGE}>")
+
+
+def _merge_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("ranges")
+        ranges = [[dict(zip(("lo", "hi", "start", "end"), r)) for r in _merged(tuple(r.values()) for r in found)]
+                  for found in batch.column(at).to_pylist()]
+        yield batch.set_column(at, "ranges", pa.array(ranges, batch.column(at).type))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
@@ -95,50 +161,46 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     rising) and ``spans`` (``start``, ``end`` character offsets of the found
     stretches in the original text).
 
-    Each document is scanned once.  The automaton is sent to every executor, so
-    the benchmark may have at most ``max_words`` words; a larger one raises
-    ValueError and has to be given in parts.  NULL and empty texts have no words,
+    The automaton is sent to every executor.  A benchmark of more than
+    ``max_words`` words has several, one for each part; the documents are then
+    stored once and scanned for each part.  NULL and empty texts have no words,
     in either table; items without an id are ignored; repeated items count once
     per id; an empty benchmark finds nothing.
     """
-    finder = _send_finder(benchmark, window, item_column, item_text_column, max_words)
-
-    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = pickle.loads(finder.value)
-        for batch in batches:
-            n_words, n_hit, found, spans = [], [], [], []
-            for text in batch.column(1):
-                text = text.as_py()
-                words = normal_words(text)
-                ranges, items = passages.find(words)
-                n_words.append(len(words))
-                n_hit.append(sum(hi - lo for lo, hi in ranges))
-                found.append(sorted(items))
-                places = word_offsets(text) if ranges else []
-                spans.append([{"start": places[lo][0], "end": places[hi - 1][1]} for lo, hi in ranges])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()),
-                 pa.array(found, pa.list_(pa.int64())),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=["id", "n_words", "n_hit", "items", "spans"])
-
-    return (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-            .mapInArrow(scan, "id long, n_words long, n_hit long, items array<long>, "
-                              "spans array<struct<start: int, end: int>>")
-            .withColumnRenamed("id", id_column))
+    finders = _send_finders(benchmark, window, item_column, item_text_column, max_words)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                       F.col(text_column).cast("string").alias("text"))
+    if len(finders) == 1:
+        found = _scan(rows, finders[0])
+    else:
+        rows = durable(rows)  # each row keeps its number in all scans
+        found = (reduce(DataFrame.union, [_scan(rows, finder) for finder in finders]).groupBy("row")
+                 .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"),
+                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+                      F.flatten(F.collect_list("ranges")).alias("ranges")))
+        found = found.mapInArrow(_merge_ranges, found.schema)
+    n_hit = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["hi"] - r["lo"])
+    return found.select(F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"), "items",
+                        F.transform("ranges", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))).alias("spans"))
 
 
 def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
                                 item_column: str = "item_id", item_text_column: str = "text",
                                 max_words: int = 1_000_000) -> DataFrame:
     """The rows of ``docs`` without any passage that :func:`benchmark_hits` finds, with all columns."""
-    finder = _send_finder(benchmark, window, item_column, item_text_column, max_words)
-    at = docs.columns.index(text_column)
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = pickle.loads(finder.value)
-        for batch in batches:
-            clean = [not passages.find(normal_words(text.as_py()))[0] for text in batch.column(at)]
-            yield batch.filter(pa.array(clean, pa.bool_()))
-
-    return docs.mapInArrow(keep, docs.schema)
+    finders = _send_finders(benchmark, window, item_column, item_text_column, max_words)
+
+    def keep(finder: Broadcast, at: int, clean: bool):
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            passages = pickle.loads(finder.value)
+            for batch in batches:
+                wanted = [clean != bool(passages.find(normal_words(text.as_py()))[0]) for text in batch.column(at)]
+                yield batch.filter(pa.array(wanted, pa.bool_()))
+        return scan
+
+    if len(finders) == 1:
+        return docs.mapInArrow(keep(finders[0], docs.columns.index(text_column), True), docs.schema)
+    rows = durable(docs.withColumn("_row", F.monotonically_increasing_id()))
+    texts = rows.select("_row", text_column)
+    found = reduce(DataFrame.union, [texts.mapInArrow(keep(finder, 1, False), texts.schema).select("_row") for finder in finders])
+    return rows.join(found, "_row", "left_anti").select(docs.columns)

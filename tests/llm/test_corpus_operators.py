@@ -121,6 +121,18 @@ def test_benchmark_passages_by_hand(spark):
     assert benchmark_hits(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_large_benchmarks_are_searched_in_parts(spark):
+    rng = random.Random(12)
+    items = [(k, prose(rng, n)) for k, n in enumerate((25, 3, 70, 12, 0, 40))]
+    texts = [*ODD, *(f"{prose(rng, 20)} {text} {prose(rng, 5)}" for _, text in items), " ".join(text for _, text in items)]
+    docs = documents(spark, [*texts, texts[-1]])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (sorted(map(tuple, benchmark_hits(docs, benchmark, max_words=n).collect())) for n in (1000, 16))
+    assert parts == whole and whole[-1][2] == 150
+    clean = {r.doc_id for r in drop_contaminated_documents(docs, benchmark, max_words=16).collect()}
+    assert clean == {row[0] for row in whole if not row[2]}
+
+
 def rules_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = collections.defaultdict(list)
