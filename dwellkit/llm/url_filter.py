@@ -28,14 +28,15 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class PropagationConfig:
-    """Rounds and damping of the propagation, and when a host is blocked.
+    """Damping and accuracy of the propagation, and when a host is blocked.
 
+    It ends when all that could still arrive, summed over all hosts, is below ``tolerance``.
     A host is blocked if its distrust exceeds ``ratio`` times its trust and
     ``share`` of what a single blocked seed starts with.
     """
 
-    rounds: int = 8
     damping: float = 0.85
+    tolerance: float = 0.001
     ratio: float = 1.0
     share: float = 0.05
 
@@ -86,24 +87,26 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, config: PropagationConfi
 
     ``seeds`` has ``host, kind`` (trust or distrust).  Returns ``host, trust,
     distrust``; every seed starts with 1.  Trust follows links from a host to its
-    targets; distrust goes from a host to those that link to it.
+    targets; distrust goes from a host to those that link to it.  Each round passes
+    on only what arrived in the one before, so values rise steadily to the settled ones.
     """
     flows = links.select(F.lit("trust").alias("kind"), "source", "target").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source")))
     degree = flows.groupBy("kind", "source").agg(F.count("*").alias("degree"))
     flows = durable(flows.join(degree, ["kind", "source"]))
-    start = durable(seeds.select("kind", "host").distinct().withColumn("value", F.lit(1.0)))
-    now = start
-    for k in range(config.rounds):
-        moved = now.withColumnRenamed("host", "source").join(flows, ["kind", "source"]).select(
-            "kind", F.col("target").alias("host"), (config.damping * F.col("value") / F.col("degree")).alias("value"))
-        back = start.select("kind", "host", F.lit(1 - config.damping).alias("value"))
-        now = moved.union(back).groupBy("kind", "host").agg(F.sum("value").alias("value"))
-        if k % 4 == 3:
-            now = durable(now)
-    scale = 1 / (1 - config.damping)
+    now = durable(seeds.select("kind", "host").distinct().withColumns({"value": F.lit(1.0), "fresh": F.lit(1.0)}))
+    left = now.count()
+    while left * config.damping / (1 - config.damping) >= config.tolerance:
+        for _ in range(4):
+            moved = now.where("fresh > 0").withColumnRenamed("host", "source").join(flows, ["kind", "source"]).select(
+                "kind", F.col("target").alias("host"), (config.damping * F.col("fresh") / F.col("degree")).alias("fresh"))
+            now = (now.select("kind", "host", "value", F.lit(0.0).alias("fresh"))
+                   .union(moved.select("kind", "host", F.col("fresh").alias("value"), "fresh"))
+                   .groupBy("kind", "host").agg(F.sum("value").alias("value"), F.sum("fresh").alias("fresh")))
+        now = durable(now)
+        left = now.agg(F.sum("fresh")).first()[0] or 0.0
     return now.groupBy("host").agg(
-        *[(scale * F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0))).alias(kind)
+        *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
           for kind in ("trust", "distrust")])
 
 

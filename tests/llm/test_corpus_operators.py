@@ -248,6 +248,15 @@ def test_urls_follow_rules_then_links(spark):
                    6: ("friend.com", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow")}
 
 
+def test_distrust_settles_along_a_chain(spark):
+    pages = [(0, "http://bad.net/", "")] + [
+        (k, f"http://h{k}.com/", f'<a href="http://{f"h{k - 1}.com" if k > 1 else "bad.net"}/">x</a>') for k in range(1, 23)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = judge_urls(table, [UrlRule("block", "bad.net")]).orderBy("page_id").collect()
+    assert [r.distrust for r in rows] == pytest.approx([0.85 ** k for k in range(23)], abs=0.001)
+    assert [r.verdict for r in rows] == ["block"] * 19 + ["allow"] * 4
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     rows = jobs.quality_scores(spark, f"{data_root}/sf0.01").where("held_out").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").collect()
