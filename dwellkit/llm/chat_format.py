@@ -138,6 +138,8 @@ def linear_threads(turns: DataFrame, conversation: str = "conv_id", turn: str =
     """Plain conversations as reply trees: every turn answers the one before it.
 
     Turns with equal or NULL numbers follow each other by role (users first) and text.
+    Turns without a conversation id belong to no conversation: :func:`format_conversations`
+    leaves them out.
     """
     order = Window.partitionBy("tree").orderBy("turn", F.desc("role"), "text")
     return (turns.select(F.col(conversation).alias("tree"), F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))
