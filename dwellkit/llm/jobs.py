@@ -14,14 +14,19 @@ from dwellkit.llm.decontamination import benchmark_hits
 from dwellkit.llm.line_templates import drop_recurring_lines
 from dwellkit.llm.near_duplicates import NearDuplicateConfig, near_duplicate_components
 from dwellkit.llm.packing import pack_documents
+from dwellkit.llm.periodic_runs import periodic_runs
 from dwellkit.llm.quality_model import score_quality
 from dwellkit.llm.quality_rules import apply_quality_rules
 from dwellkit.llm.sharding import assign_shards
+from dwellkit.llm.token_counts import count_tokens
 from dwellkit.llm.toxicity import ToxicityConfig, ToxicityModel, id_remainder, labelled_sample, score_toxicity, train_toxicity
 from dwellkit.llm.url_filter import UrlRule, judge_urls
+from dwellkit.llm.whitening import whiten
+from dwellkit.sources.storage import fresh_path, results_root
 
 URL_RULES = (UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
              UrlRule("block", "example.com", "/de/"), UrlRule("allow", "org", "/fr/"))
+TOKEN_LIMIT = 512
 SHARDS = tuple(f"shard-{k:03d}" for k in range(64))
 
 
@@ -102,3 +107,33 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     scores = score_toxicity(_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scores.select("doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "score", "predicted")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, counted into a new cache, and whether they exceed a limit."""
+    counts = count_tokens(_table(spark, folder, "documents"), fresh_path(results_root(spark), "token_counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, and digests of all runs and of the collapsed text.
+
+    The strongest run has the most periods; on a tie the earlier start, then the shorter period counts.
+    """
+    found = periodic_runs(docs)
+    listed = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    def more_periods(a, b):
+        ahead = b["length"] * a["period"] - a["length"] * b["period"]
+        return F.signum(F.when(ahead != 0, ahead).when(a["start"] != b["start"], a["start"] - b["start"])
+                        .otherwise(a["period"] - b["period"])).cast("int")
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+                        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")
+                        ).select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                                 F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+                                 "runs_sha256", "collapsed_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four main components, whitened."""
+    return whiten(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellkit.llm.vocabulary import text_encoder, vocabulary_path
 from dwellkit.sources.storage import durable
 
-#: How the vocabulary's training split text before merging bytes.
-SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
-#: The vocabulary's only token outside the rank file, next after its last rank.
-END_OF_TEXT = "<|endoftext|>"
-
-
 @dataclass(frozen=True)
 class PackingConfig:
-    """Sequence length, the vocabulary's rank file and the grouping of lengths.
+    """Sequence length, the tokenizer file and the grouping of lengths.
 
-    ``ranks`` is a file name in ``folder``, which defaults to the folder that the
-    environment variable TOKENIZER_DIR names on each executor.  Lengths above
+    ``vocabulary`` is a path, or a file name in the folder that the environment
+    variable TOKENIZER_DIR names on each executor.  Lengths above
     ``small`` are large: they are dealt into ``groups`` groups of equal
     cardinality, whose lengths count as their largest while sequences are
     composed.
@@ -40,24 +30,14 @@ class PackingConfig:
 
     capacity: int = 2048
     end_id: int = 0
-    ranks: str = "byte_bpe_50k.tiktoken"
-    folder: str | None = None
+    vocabulary: str = "byte_bpe_50k.json"
     groups: int = 2048
     small: int = 682
 
 
-@cache
-def tokenizer(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def document_ids(text: str | None, config: PackingConfig) -> np.ndarray:
     """Token ids of a text, then the end id."""
-    encoding = tokenizer(os.path.join(config.folder or os.environ["TOKENIZER_DIR"], config.ranks))
-    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+    ids = text_encoder(vocabulary_path(config.vocabulary))(text or "")
     return np.append(ids, np.uint32(config.end_id)).astype("<u4")
 
 
