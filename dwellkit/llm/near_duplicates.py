@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm.graphs import connected_components
 from dwellkit.llm.hashing import mix, shingle_sets
+from dwellkit.llm.skew import join_spread
 from dwellkit.sources.storage import durable
 
 
@@ -131,40 +133,86 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, similarity: float,
                 kept = alive(_bytes_matrix(batch.column(2)), _bytes_matrix(batch.column(3)), config.batch, bounds)
                 yield batch.select([0, 1]).take(pa.array(kept))
 
-    sides = (pairs.join(classes.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-             .join(classes.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b"))
-    return sides.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    sides = pairs.join(classes.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
+    heads = classes.select(F.col("id").alias("b"), F.col("signature").alias("right"))
+    return join_spread(durable(sides), heads, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def _dealt(rows: DataFrame, by: str, config: NearDuplicateConfig) -> DataFrame:
+    """``rows`` with ``blocks``, how many blocks the rows of one value of ``by`` make, and ``own``, the row's block."""
+    sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / config.block).cast("int").alias("blocks"))
+    return rows.join(sizes, by).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def _in_block_pairs(dealt: DataFrame) -> DataFrame:
+    """Each row once for every pair of blocks, ``low`` and ``high``, that its own block is in."""
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+
+
+def _units(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows of two or more with the same first three columns, which follow each other."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for _, unit in groupby(rows, key=lambda row: row[:3]):
+        if len(unit := list(unit)) > 1:
+            yield unit
+
+
+def _pairs_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def meeting_groups(groups: list[int], signatures: np.ndarray, batch: int, bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Links between groups that have members with possibly similar signatures.
+
+    Groups that are already linked, also over others, are not compared again.
+    """
+    names, label = np.unique(groups, return_inverse=True)
+    links = []
+    for i in range(len(groups)):
+        others = np.flatnonzero(label[i + 1:] != label[i]) + i + 1
+        near = others[alive(np.broadcast_to(signatures[i], (len(others), signatures.shape[1])), signatures[others], batch, bounds)]
+        for j in near:
+            if label[i] != label[j]:
+                links.append((int(groups[i]), int(groups[j])))
+                label[label == label[j]] = label[i]
+    return links
+
+
+def _links_across(members: DataFrame, classes: DataFrame, config: NearDuplicateConfig) -> DataFrame:
+    """Links ``(a, b)`` between groups that meet in a band; ``members`` has ``band, id, group``."""
+    bounds = least_matches(config.hashes, config.batch, config.percent / 100, config.miss)
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in _units(batches):
+            signatures = np.stack([np.frombuffer(r[4], dtype=np.uint8) for r in unit])
+            yield _pairs_batch(meeting_groups([r[3] for r in unit], signatures, config.batch, bounds))
+
+    units = _in_block_pairs(_dealt(members, "band", config).join(classes.select("id", "signature"), "id"))
+    return (units.select("band", "low", "high", "group", "signature").repartition("band", "low", "high")
+            .sortWithinPartitions("band", "low", "high").mapInArrow(meet, "a long, b long").distinct())
 
 
 def comparison_groups(classes: DataFrame, config: NearDuplicateConfig) -> DataFrame:
     """``(id, group)``: classes that must be compared with each other share a group.
 
-    Every band first links its members to its smallest one only.  Links whose
-    signatures are at least ``grouping`` alike form the groups.  Members of one
-    band that are still in different groups are then compared by signature, and
-    groups with a possibly similar pair are merged, so no banded candidate that
-    could be similar is left between two groups.
+    Each class is first compared with one other, the smallest that shares a band with
+    it; pairs whose signatures are at least ``grouping`` alike form the groups.  Where
+    members of one band are still in different groups, their signatures are compared
+    in blocks, and groups with a possibly similar pair are merged, so no banded
+    candidate that could be similar is left between two groups.
     """
     rows = classes.select("id", F.explode("bands").alias("band"))
     heads = rows.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     shared = durable(rows.join(heads.select("band", "head"), "band"))
-    stars = shared.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    groups = durable(connected_components(_similar_pairs(stars, classes, config.grouping, config)))
+    first = shared.groupBy(F.col("id").alias("a")).agg(F.min("head").alias("b")).where("a <> b")
+    groups = durable(connected_components(_similar_pairs(first, classes, config.grouping, config)))
 
     placed = (shared.select("id", "band").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("id", "band", F.coalesce("component", "id").alias("group")))
     mixed = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").select("band"))
-    placed = durable(placed.join(mixed, "band"))
-    present = placed.select("band", "group").distinct()
-    meets = (present.withColumnRenamed("group", "g")
-             .join(present.withColumnRenamed("group", "h"), "band").where("g < h"))
-    across = (meets.join(placed.select("band", F.col("group").alias("g"), F.col("id").alias("a")), ["band", "g"])
-              .join(placed.select("band", F.col("group").alias("h"), F.col("id").alias("b")), ["band", "h"])
-              .select("a", "b", "g", "h").distinct())
-    across = durable(across)
-    found = _similar_pairs(across.select("a", "b"), classes, config.percent / 100, config)
-    merged = connected_components(across.join(found, ["a", "b"]).select("g", "h"))
+    merged = durable(connected_components(_links_across(durable(placed.join(mixed, "band")), classes, config)))
     members = groups.select(F.col("node").alias("id"), F.col("component").alias("group")).union(
         merged.select(F.col("node").alias("id"), F.col("node").alias("group"))).distinct()
     return (members.join(merged.withColumnRenamed("node", "group"), "group", "left")
@@ -220,11 +268,8 @@ def _exact_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, id_colu
     blocks is one unit of work, so no task holds a whole group.
     """
     bounds = least_matches(config.hashes, config.batch, config.percent / 100, config.miss)
-    members = groups.join(groups.groupBy("group").agg(
-        F.ceil(F.count("*") / config.block).cast("int").alias("blocks")), "group")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    wanted = (texts.join(members, "id").join(classes.select("id", "set_hash", "signature"), "id")
-              .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")))
+    wanted = texts.join(_dealt(groups, "group", config), "id").join(classes.select("id", "set_hash", "signature"), "id")
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,38 +280,19 @@ def _exact_links(docs: DataFrame, classes: DataFrame, groups: DataFrame, id_colu
                                              names=["id", "signature", "group", "blocks", "own", "found"])
             yield out.filter(pa.array(right, pa.bool_()))  # an id may be repeated with another text
 
-    units = (wanted.select("id", "text", "set_hash", "signature", "group", "blocks", "own")
-             .mapInArrow(with_sets, "id long, signature binary, group long, blocks int, own int, found binary")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "id", "signature", "found"))
+    sets = (wanted.select("id", "text", "set_hash", "signature", "group", "blocks", "own")
+            .mapInArrow(with_sets, "id long, signature binary, group long, blocks int, own int, found binary"))
+    units = _in_block_pairs(sets).select("group", "low", "high", "own", "id", "signature", "found")
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        for rows in _units(batches):
             low, high = rows[0][1], rows[0][2]
             own = np.array([r[3] for r in rows])
             sets = [np.frombuffer(r[6], dtype=np.uint64) for r in rows]
             signatures = np.stack([np.frombuffer(r[5], dtype=np.uint8) for r in rows])
             # rows are in the order of their own block; a block meets itself in its own unit
             left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-            for i, j in block_links(sets, signatures, left, right, config, bounds):
-                yield rows[i][4], rows[j][4]
-
-        def flush(rows: list[tuple]) -> pa.RecordBatch:
-            pairs = list(solve(rows)) if len(rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()),
-                                               pa.array([p[1] for p in pairs], pa.int64())], names=["a", "b"])
-
-        unit: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if unit and unit[0][:3] != row[:3]:
-                    if len(unit) > 1:
-                        yield flush(unit)
-                    unit = []
-                unit.append(row)
-        if unit:
-            yield flush(unit)
+            yield _pairs_batch([(rows[i][4], rows[j][4]) for i, j in block_links(sets, signatures, left, right, config, bounds)])
 
     return (units.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "own", "id")
             .mapInArrow(link, "a long, b long"))

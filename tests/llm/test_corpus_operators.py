@@ -19,7 +19,8 @@ from dwellkit.llm import jobs
 from dwellkit.llm.chat_format import format_conversations, linear_threads, read_loss, read_turns
 from dwellkit.llm.decontamination import benchmark_hits, drop_contaminated_documents
 from dwellkit.llm.line_templates import drop_recurring_lines
-from dwellkit.llm.near_duplicates import NearDuplicateConfig, drop_near_duplicates, near_duplicate_components
+from dwellkit.llm.near_duplicates import (NearDuplicateConfig, drop_near_duplicates, least_matches, meeting_groups,
+                                          near_duplicate_components)
 from dwellkit.llm.packing import PackingConfig, document_ids, pack_documents, piece_starts
 from dwellkit.llm.quality_model import score_quality
 from dwellkit.llm.quality_rules import apply_quality_rules
@@ -67,6 +68,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [r.kept for r in got] == [c == i for i, (_, c) in enumerate(expected)]
 
 
+def test_large_groups_that_meet_in_a_band_make_few_links():
+    config = NearDuplicateConfig()
+    rng = np.random.default_rng(4)
+    one, other = rng.integers(0, 256, (2, config.hashes), dtype=np.uint8)
+    signatures = np.concatenate([np.tile(one, (200, 1)), np.tile(other, (200, 1)), np.tile(one, (200, 1))])
+    bounds = least_matches(config.hashes, config.batch, config.percent / 100, config.miss)
+    assert meeting_groups([1] * 200 + [2] * 200 + [3] * 200, signatures, config.batch, bounds) == [(1, 3)]
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(8)
     a, b, c, d = (prose(rng, 80) for _ in range(4))
