@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from dwellkit.sources.storage import durable
 
+#: Rounds of the propagation that run as one Spark job before their result is stored.
+ROUNDS_PER_STORE = 8
+#: A graph of up to so many links stays in one partition, where rounds need no shuffle.
+SMALL_GRAPH = 100_000
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -92,19 +97,27 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, config: PropagationConfi
     """
     flows = links.select(F.lit("trust").alias("kind"), "source", "target").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source")))
-    degree = flows.groupBy("kind", "source").agg(F.count("*").alias("degree"))
-    flows = durable(flows.join(degree, ["kind", "source"]))
-    now = durable(seeds.select("kind", "host").distinct().withColumns({"value": F.lit(1.0), "fresh": F.lit(1.0)}))
+    degree = flows.groupBy("kind", "source").agg((config.damping / F.count("*")).alias("share"))
+    now = durable(seeds.select("kind", F.col("host").alias("source")).distinct().withColumns({"value": F.lit(1.0), "fresh": F.lit(1.0)}))
+    # A link of each host to itself, without a share, carries on what has arrived so far.
+    hosts = flows.select("kind", "source").union(flows.select("kind", "target")).union(now.select("kind", "source")).distinct()
+    edges = durable(flows.join(degree, ["kind", "source"]).select("kind", "source", "target", "share").union(
+        hosts.select("kind", "source", "source", F.lit(None).cast("double"))))
+    small = edges.count() <= SMALL_GRAPH
+    edges = (edges.coalesce(1) if small else edges).hint("shuffle_hash")
+    kept = F.col("share").isNull()
     left = now.count()
     while left * config.damping / (1 - config.damping) >= config.tolerance:
-        for _ in range(4):
-            moved = now.where("fresh > 0").withColumnRenamed("host", "source").join(flows, ["kind", "source"]).select(
-                "kind", F.col("target").alias("host"), (config.damping * F.col("fresh") / F.col("degree")).alias("fresh"))
-            now = (now.select("kind", "host", "value", F.lit(0.0).alias("fresh"))
-                   .union(moved.select("kind", "host", F.col("fresh").alias("value"), "fresh"))
-                   .groupBy("kind", "host").agg(F.sum("value").alias("value"), F.sum("fresh").alias("fresh")))
+        now = now.coalesce(1) if small else now
+        for _ in range(ROUNDS_PER_STORE):
+            moved = F.col("fresh") * F.col("share")
+            now = (now.join(edges, ["kind", "source"]).where(kept | (F.col("fresh") > 0))
+                   .groupBy("kind", F.col("target").alias("source"))
+                   .agg(F.sum(F.when(kept, F.col("value")).otherwise(moved)).alias("value"),
+                        F.sum(F.when(kept, 0.0).otherwise(moved)).alias("fresh")))
         now = durable(now)
         left = now.agg(F.sum("fresh")).first()[0] or 0.0
+    now = now.withColumnRenamed("source", "host")
     return now.groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
           for kind in ("trust", "distrust")])

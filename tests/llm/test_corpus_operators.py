@@ -258,7 +258,9 @@ def test_urls_follow_rules_then_links(spark):
                    6: ("friend.com", "", None, "allow"), 7: ("", "", None, "allow"), 8: ("", "", None, "allow")}
 
 
-def test_distrust_settles_along_a_chain(spark):
+@pytest.mark.parametrize("small_graph", [0, 100_000])
+def test_distrust_settles_along_a_chain(spark, monkeypatch, small_graph):
+    monkeypatch.setattr("dwellkit.llm.url_filter.SMALL_GRAPH", small_graph)
     pages = [(0, "http://bad.net/", "")] + [
         (k, f"http://h{k}.com/", f'<a href="http://{f"h{k - 1}.com" if k > 1 else "bad.net"}/">x</a>') for k in range(1, 23)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
