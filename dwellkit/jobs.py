@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
-from dwellkit.operators import positions, reports
-from dwellkit.plans import monthly
+from dwellkit.operators import areas, patterns, positions, reports, rhythms
+from dwellkit.plans import erasure, monthly
 from dwellkit.plans.analysis import StayAnalysis
 from dwellkit.sources import ingest, sinks
-from dwellkit.sources.schemas import CLEAN_SIGHTINGS_SCHEMA, USER_POIS_SCHEMA
+from dwellkit.sources.schemas import USER_POIS_SCHEMA
 from dwellkit.sources.storage import fresh_path, results_root
 from dwellkit.sources.tables import read_cities, read_sightings, read_source, read_user_pois
 from dwellkit.streaming.ingest import sighting_stream, start_ingest
@@ -257,14 +257,16 @@ def step_row_counts(spark, data_dir):
     return monthly.step_row_counts(analysis(spark, data_dir))
 
 
+def monthly_typical_day(spark, data_dir):
+    return _monthly(spark, data_dir, "typical_day")
+
+
 # -- ingest ------------------------------------------------------------------------------
 def ingest_sightings(spark, data_dir):
     """Validate and store the sightings; return the clean table read back."""
     root = fresh_path(results_root(spark), "ingest_sightings")
-    ingest.ingest_sightings(sightings(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
-    return (spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).option("basePath", f"{root}/clean")
-            .parquet(f"{root}/clean")
-            .select("uid", "stime", "date", "poi_id", "city", "province", "recv_time"))
+    ingest.ingest_sightings(sightings(spark, data_dir), f"{root}/clean", f"{root}/quarantine", "november")
+    return ingest.read_clean_sightings(spark, f"{root}/clean")
 
 
 def ingest_user_pois(spark, data_dir):
@@ -274,6 +276,36 @@ def ingest_user_pois(spark, data_dir):
     return spark.read.schema(USER_POIS_SCHEMA).parquet(f"{root}/clean")
 
 
+def erase_users(spark, data_dir):
+    """Store everything for the home region and month, then erase the user with the most sightings."""
+    root = fresh_path(results_root(spark), "erase_users")
+    seen, places = sightings(spark, data_dir), user_pois(spark, data_dir)
+    store = erasure.MobilityStore(root)
+    store.fill(seen, places, "november", DEFAULT)
+    busiest = seen.groupBy("uid").count().orderBy(F.desc("count"), "uid").first()
+    return erasure.erase_users(seen, places, store, [busiest["uid"]] if busiest else [], DEFAULT)
+
+
+# -- groups and patterns -----------------------------------------------------------------
+def daily_rhythm_groups(spark, data_dir):
+    """Users by daily rhythm; the groups' sizes and mean profiles are stored beside."""
+    users, groups = rhythms.daily_rhythm_groups(analysis(spark, data_dir).tagged_rows)
+    groups.write.parquet(fresh_path(results_root(spark), "daily_rhythm_groups"))
+    return users
+
+
+def frequent_day_patterns(spark, data_dir):
+    return patterns.frequent_day_patterns(analysis(spark, data_dir).tagged_rows)
+
+
+def activity_areas(spark, data_dir):
+    return areas.activity_areas(analysis(spark, data_dir).stays)
+
+
+def anonymous_flows(spark, data_dir):
+    return areas.anonymous_flows(analysis(spark, data_dir).pairs)
+
+
 # -- reports -----------------------------------------------------------------------------
 def home_population_by_cell(spark, data_dir):
     return reports.home_population_by_cell(analysis(spark, data_dir).homes)
@@ -378,8 +410,7 @@ def stream_ingest_sightings(spark, data_dir):
     root = fresh_path(results_root(spark), "stream_ingest_sightings")
     start_ingest(_sighting_stream(spark, data_dir), f"{root}/clean", f"{root}/quarantine",
                  f"{root}/_checkpoint").awaitTermination()
-    return (spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).parquet(f"{root}/clean")
-            .select("uid", "stime", "date", "poi_id", "city", "province", "recv_time"))
+    return ingest.read_clean_sightings(spark, f"{root}/clean")
 
 
 def stream_slot_positions(spark, data_dir):

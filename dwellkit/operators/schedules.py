@@ -105,3 +105,37 @@ def trip_hours(trip_rows: DataFrame) -> DataFrame:
 def trip_hour_counts(hours: DataFrame) -> DataFrame:
     """The trip schedule: trips per user index, origin tag, destination tag and hour."""
     return hours.groupBy("reindex", "stype", "etype", "shour").agg(F.count(F.lit(1)).alias("count"))
+
+
+def hour_pieces(tagged: DataFrame, *columns: str) -> DataFrame:
+    """Tagged stays cut at clock hours: ``columns``, the piece's own ``day``, its ``hour`` (0 to 23) and ``seconds``.
+
+    Only wall-clock fields and whole seconds are used, so no time zone matters.
+    """
+    start = (F.minute("stime") * 60 + F.second("stime")).cast("long")
+    last = F.greatest(F.ceil((start + F.col("duration")) / 3600), F.lit(1)).cast("int") - 1
+    cut = tagged.select(*columns, F.to_date("stime").alias("_date"), F.hour("stime").alias("_hour"), start.alias("_from"),
+                        (start + F.col("duration")).alias("_to"), F.explode(F.sequence(F.lit(0), last)).alias("_k"))
+    at = F.col("_hour") + F.col("_k")
+    seconds = F.least("_to", (F.col("_k") + 1) * 3600) - F.greatest("_from", F.col("_k") * 3600)
+    return cut.select(*columns, F.date_add("_date", F.floor(at / 24).cast("int")).alias("day"), (at % 24).alias("hour"),
+                      seconds.cast("long").alias("seconds")).where("seconds > 0")
+
+
+def typical_day(tagged: DataFrame) -> DataFrame:
+    """Where each user mostly is in every clock hour of weekdays and of weekends.
+
+    One row per user, day kind and hour with tagged stay time: the tag with the most
+    seconds, that time, and its share of all the user's tagged time then.  On a tie
+    home comes before work before other, then the lower number.
+    """
+    kind = F.when(F.weekday("day") < 5, "weekday").otherwise("weekend").alias("day_kind")
+    hour = F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour")
+    per_tag = (hour_pieces(tagged, "reindex", "activity_tag").select("reindex", kind, hour, "activity_tag", "seconds")
+               .groupBy("reindex", "day_kind", "hour", "activity_tag").agg(F.sum("seconds").alias("seconds")))
+    rank = F.array_position(F.array(*map(F.lit, "OWH")), F.substring("activity_tag", 1, 1))
+    number = F.substring_index("activity_tag", "_", -1).cast("int")
+    most = F.max(F.struct("seconds", rank.alias("rank"), (-number).alias("number"), "activity_tag")).alias("most")
+    return (per_tag.groupBy("reindex", "day_kind", "hour").agg(most, F.sum("seconds").alias("total"))
+            .select("reindex", "day_kind", "hour", "most.activity_tag", "most.seconds",
+                    (F.col("most.seconds") / F.col("total")).alias("share")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
+from dwellkit.operators.schedules import typical_day
 from dwellkit.plans.analysis import StayAnalysis
 from dwellkit.sources.sinks import read_result, replace_periods, result_schema, with_period
 
@@ -26,6 +27,11 @@ PRODUCTS: dict[str, Callable[[StayAnalysis], DataFrame]] = {
     "trip_hour_counts": lambda a: a.trip_hour_counts,
 }
 
+# Products that are computed and stored by themselves.
+SEPARATE_PRODUCTS: dict[str, Callable[[StayAnalysis], DataFrame]] = {
+    "typical_day": lambda a: typical_day(a.tagged),
+}
+
 # Stage shared by all four products; a products run stores it once.
 SHARED_STAGES = ("tagged_rows",)
 
@@ -42,7 +48,7 @@ def materialize(analysis: StayAnalysis, stages=SHARED_STAGES) -> StayAnalysis:
 
 def product_rows(analyses: list[StayAnalysis], product: str) -> DataFrame:
     """The product of every analysis with its month as ``period``."""
-    build = PRODUCTS[product]
+    build = (PRODUCTS | SEPARATE_PRODUCTS)[product]
     parts = [with_period(build(a), a.cfg.period) for a in analyses]
     return reduce(lambda x, y: x.unionByName(y), parts)
 

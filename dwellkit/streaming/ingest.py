@@ -1,7 +1,7 @@
 """Continuous ingest of sightings as they arrive.
 
-Every micro-batch is stored as one delivery: its valid rows that no other batch
-has stored, and its invalid rows with their reasons.  Rows may arrive in any
+Every micro-batch is stored as one delivery: its valid rows, and its invalid rows
+with their reasons.  Rows may arrive in any
 order and however late; none is dropped for its age.  A batch that Spark repeats
 after a stop has the same number and replaces its own rows.
 """

@@ -3,7 +3,7 @@
 import pytest
 
 from dwellkit import jobs
-from dwellkit.operators import reports, reports_sql
+from dwellkit.operators import areas_sql, reports, reports_sql
 from dwellkit.plans import analysis_sql, monthly_sql
 from dwellkit.sources import ingest_sql
 from helpers import assert_same, duck
@@ -70,6 +70,9 @@ STAGES = [
     ("ingest_user_pois", jobs.ingest_user_pois, ingest_sql.INGEST_USER_POIS_SQL),
     ("monthly_products_run", jobs.monthly_products_run, monthly_sql.MONTHLY_PRODUCTS_RUN_SQL),
     ("multi_month_backfill", jobs.multi_month_backfill, monthly_sql.MULTI_MONTH_BACKFILL_SQL),
+    ("typical_day", jobs.monthly_typical_day, areas_sql.TYPICAL_DAY_SQL),
+    ("activity_areas", jobs.activity_areas, areas_sql.ACTIVITY_AREAS_SQL),
+    ("anonymous_flows", jobs.anonymous_flows, areas_sql.ANONYMOUS_FLOWS_SQL),
 ]
 
 # The odd tables (nulls, repeats, repeated keys) run the products and the stages feeding them.
@@ -79,7 +82,7 @@ ODD = {"read_source", "scope_observations", "locate_observations", "slot_positio
        "sightings_by_region", "arrival_delay_profile",
        "od_cells_by_hour", "stay_duration_histogram", "home_work_distance", "quarantine_reasons",
        "commute_length_by_home_cell", "stay_time_by_hour",
-       "user_coverage_profile"}
+       "user_coverage_profile", "typical_day", "activity_areas", "anonymous_flows"}
 
 
 @pytest.fixture(scope="module")

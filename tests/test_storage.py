@@ -136,9 +136,15 @@ def test_deliveries_add_up(spark, scratch):
     second = delivery((2, "2023-11-01 08:00:00"), (4, "2023-11-01 08:10:00"), (5, "?"))
     for name, rows in [("a", first), ("b", second), ("a", first), ("b", second)]:
         ingest.ingest_sightings(rows, clean, quarantine, name)
-    assert sorted(r.uid for r in spark.read.parquet(clean).collect()) == [1, 2, 4]
+    assert sorted(r.uid for r in ingest.read_clean_sightings(spark, clean).collect()) == [1, 2, 4]
     assert sorted(r.uid for r in spark.read.parquet(quarantine).collect()) == [3, 5]
 
+    # Correcting or emptying a delivery takes no row from another one.
+    ingest.ingest_sightings(delivery((1, "2023-11-01 08:00:00")), clean, quarantine, "a")
+    assert sorted(r.uid for r in ingest.read_clean_sightings(spark, clean).collect()) == [1, 2, 4]
+    ingest.ingest_sightings(delivery((5, "2023-11-01 08:00:00")).limit(0), clean, quarantine, "b")
+    assert [r.uid for r in ingest.read_clean_sightings(spark, clean).collect()] == [1]
+
 
 def test_a_date_is_exactly_eight_digits(spark):
     rows = [(1, "2023-11-01 08:00:00", "20231101\n", 0, "V0110000", "011", None)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellkit import StayAnalysis, StayConfig
 from dwellkit.sources import ingest
-from dwellkit.sources.schemas import CLEAN_SIGHTINGS_SCHEMA, SIGHTINGS_SCHEMA, USER_POIS_SCHEMA
+from dwellkit.sources.schemas import SIGHTINGS_SCHEMA, USER_POIS_SCHEMA
 from dwellkit.streaming.ingest import sighting_stream, start_ingest
 from dwellkit.streaming.stays import StayStream
 from helpers import rows_of
@@ -64,7 +64,7 @@ def test_ingest_stream_loses_nothing_out_of_order(spark, parts, scratch):
         start_ingest(sighting_stream(spark, source, 1), clean, quarantine, f"{scratch}/ck").awaitTermination()
 
     def stored():
-        return rows_of(spark.read.schema(CLEAN_SIGHTINGS_SCHEMA).parquet(clean).select(*ingest.CLEAN_SIGHTING_COLUMNS))
+        return rows_of(ingest.read_clean_sightings(spark, clean))
 
     # The newest part comes first; two parts are repeated, as a resent delivery would.
     feed(spark, paths[::-1][:2], source)
