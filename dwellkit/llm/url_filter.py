@@ -12,7 +12,7 @@ from dwellkit.sources.storage import durable
 
 #: Rounds of the propagation that run as one Spark job before their result is stored.
 ROUNDS_PER_STORE = 8
-#: A graph of up to so many links stays in one partition, where rounds need no shuffle.
+#: Up to so many links are broadcast, and the hosts stay in one partition, so rounds need no shuffle.
 SMALL_GRAPH = 100_000
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,13 +77,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     linked = pages.select("host", address.alias("url")).select(
         F.col("host").alias("source"),
         url_host(F.when(F.col("url").startswith("//"), F.concat(F.lit("http:"), "url")).otherwise(F.col("url"))).alias("target"))
-    above = (pages.select("host").distinct()
-             .select(F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(F.split("host", r"\.")) - 2)),
-                                           lambda k: F.struct(k.alias("k"), F.array_join(F.slice(F.split("host", r"\."), k + 1, 100), ".").alias("name")))).alias("level"), "host"))
-    upward = (above.select("host", F.col("level.k").alias("k"), F.col("level.name").alias("source"))
-              .join(above.select("host", (F.col("level.k") - 1).alias("k"), F.col("level.name").alias("target")), ["host", "k"])
-              .select("source", "target"))
-    return (linked.union(upward).union(upward.select(F.col("target").alias("source"), F.col("source").alias("target")))
+    labels = F.split("host", r"\.")
+    names = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(labels) - 1)), lambda k: F.array_join(F.slice(labels, k, 100), "."))
+    steps = F.transform("names", lambda name, k: F.array(name, F.get("names", k + 1)))
+    upward = pages.select("host").distinct().select(names.alias("names")).select(F.explode(steps).alias("step"))
+    both = F.explode(F.array(F.col("step"), F.reverse("step"))).alias("link")
+    owned = upward.select(both).select(F.col("link")[0].alias("source"), F.col("link")[1].alias("target"))
+    return (linked.union(owned)
             .where("source <> target AND source <> '' AND target <> ''").distinct())
 
 
@@ -95,6 +95,7 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, config: PropagationConfi
     targets; distrust goes from a host to those that link to it.  Each round passes
     on only what arrived in the one before, so values rise steadily to the settled ones.
     """
+    links = durable(links)
     flows = links.select(F.lit("trust").alias("kind"), "source", "target").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source")))
     degree = flows.groupBy("kind", "source").agg((config.damping / F.count("*")).alias("share"))
@@ -104,7 +105,7 @@ def propagate_trust(links: DataFrame, seeds: DataFrame, config: PropagationConfi
     edges = durable(flows.join(degree, ["kind", "source"]).select("kind", "source", "target", "share").union(
         hosts.select("kind", "source", "source", F.lit(None).cast("double"))))
     small = edges.count() <= SMALL_GRAPH
-    edges = (edges.coalesce(1) if small else edges).hint("shuffle_hash")
+    edges = F.broadcast(edges) if small else edges.hint("shuffle_hash")
     kept = F.col("share").isNull()
     left = now.count()
     while left * config.damping / (1 - config.damping) >= config.tolerance:
