@@ -22,6 +22,7 @@ from dwellkit.sources.schemas import USER_POIS_SCHEMA
 from dwellkit.sources.storage import fresh_path, results_root
 from dwellkit.sources.tables import read_cities, read_sightings, read_source, read_user_pois
 from dwellkit.streaming.ingest import sighting_stream, start_ingest
+from dwellkit.streaming.population import PopulationStream
 from dwellkit.streaming.stays import StayStream
 
 DEFAULT = StayConfig()
@@ -423,3 +424,11 @@ def stream_stays(spark, data_dir):
 
 def stream_home_work_flows(spark, data_dir):
     return _run_stay_stream(spark, data_dir, "flows").flows(spark)
+
+
+def stream_current_population(spark, data_dir):
+    """Users per cell once the stream of sightings is read."""
+    root = fresh_path(results_root(spark), "stream_current_population")
+    job = PopulationStream(user_pois(spark, data_dir), root, DEFAULT)
+    job.start(_sighting_stream(spark, data_dir), f"{root}/_checkpoint").awaitTermination()
+    return job.current(spark)

@@ -1,12 +1,17 @@
 """Streams fed in receipt order, stopped and restarted, end equal to the batch jobs."""
 
+import collections
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from dwellkit import StayAnalysis, StayConfig
+from dwellkit.operators import positions
 from dwellkit.sources import ingest
 from dwellkit.sources.schemas import SIGHTINGS_SCHEMA, USER_POIS_SCHEMA
 from dwellkit.streaming.ingest import sighting_stream, start_ingest
+from dwellkit.streaming.population import PopulationStream, credible_observations
 from dwellkit.streaming.stays import StayStream
 from helpers import rows_of
 
@@ -88,3 +93,23 @@ def test_repeated_batch_changes_no_stays(spark, parts, scratch):
     batch = StayAnalysis(raw, pois, StayConfig())
     assert rows_of(job.stays(spark)) == rows_of(batch.stays)
     assert rows_of(job.flows(spark).drop("period")) == rows_of(batch.home_work_flows)
+
+
+@pytest.mark.parametrize("silence", [24, 24 * 7])
+def test_current_population_equals_a_replay(spark, parts, scratch, silence):
+    raw, pois, paths = parts
+    cfg = StayConfig()
+    slots = positions.slot_positions(positions.locate_observations(credible_observations(raw, cfg), pois, cfg), cfg)
+    last = {}
+    for r in slots.collect():
+        last[r.uid] = max(last.get(r.uid, (datetime.datetime.min,)), (r.stime, r.loncol, r.latcol))
+    as_of = max(last.values())[0]
+    present = [(x, y) for at, x, y in last.values() if at >= as_of - datetime.timedelta(hours=silence)]
+    want = {(x, y, n, as_of) for (x, y), n in collections.Counter(present).items()}
+
+    # Batches out of order; one is repeated, as after a stop.
+    job = PopulationStream(pois, scratch, cfg, silence)
+    batches = [spark.read.schema(SIGHTINGS_SCHEMA).parquet(p) for p in paths]
+    for number, batch in [(0, batches[1]), (1, batches[0]), (2, batches[3]), (2, batches[3]), (3, batches[2])]:
+        job.process(batch, number)
+    assert {tuple(r) for r in job.current(spark).collect()} == want
