@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
-from dwellkit.operators import areas, patterns, positions, reports, rhythms
+from dwellkit.operators import areas, patterns, positions, reports, rhythms, schedules
 from dwellkit.plans import erasure, monthly
 from dwellkit.plans.analysis import StayAnalysis
 from dwellkit.sources import ingest, sinks
@@ -262,6 +262,17 @@ def monthly_typical_day(spark, data_dir):
     return _monthly(spark, data_dir, "typical_day")
 
 
+def monthly_home_moves(spark, data_dir):
+    """Moves of the primary home between November and December."""
+    both = sightings(spark, data_dir).unionByName(read_sightings(spark, _path(data_dir, "sightings_december")))
+    target = fresh_path(results_root(spark), "monthly_home_moves")
+    return monthly.write_home_moves(both, user_pois(spark, data_dir), target, DEFAULT.for_months("202311", "202312"))
+
+
+def home_tours(spark, data_dir):
+    return schedules.home_tours(analysis(spark, data_dir).tagged_rows)
+
+
 # -- ingest ------------------------------------------------------------------------------
 def ingest_sightings(spark, data_dir):
     """Validate and store the sightings; return the clean table read back."""

@@ -1,4 +1,4 @@
-"""Typical days, activity areas and anonymous flows as DuckDB SQL, to check the jobs against."""
+"""Typical days, home tours and moves, activity areas and anonymous flows as DuckDB SQL, to check the jobs against."""
 
 from __future__ import annotations
 
@@ -50,3 +50,17 @@ final AS (SELECT * REPLACE (CASE WHEN few AND size = largest THEN NULL ELSE size
           FROM sized_32, few WHERE NOT few OR largest IS NOT NULL)
 SELECT size, {', '.join(f'CAST(size * floor({c} / size) AS INT) AS {c}' for c in _ENDS)}, count(*) AS users
 FROM final GROUP BY ALL)""", stages())
+
+HOME_TOURS_SQL = with_stages("""
+SELECT h.uid, h.etime AS stime, h.back AS etime, count(*) AS stops, CASE WHEN bool_or(s.activity_tag[1] = 'W') THEN 'W' ELSE 'O' END AS purpose,
+       max(sqrt((s.loncol - h.loncol) ** 2 + (s.latcol - h.latcol) ** 2)) * 0.5 AS max_km
+FROM (SELECT *, lead(stime) OVER (PARTITION BY uid ORDER BY stime) AS back FROM tag_stays WHERE activity_tag[1] = 'H') h
+JOIN tag_stays s ON s.uid = h.uid AND s.stime > h.stime AND s.stime < h.back
+GROUP BY h.uid, h.etime, h.back""", stages())
+
+HOME_MOVES_SQL = with_stages("""
+SELECT f.loncol AS from_loncol, f.latcol AS from_latcol, t.loncol AS to_loncol, t.latcol AS to_latcol, count(*) AS users, '202312' AS period
+FROM (SELECT * FROM nov_home_places WHERE activity_tag = 'H_0') f
+FULL JOIN (SELECT * FROM dec_home_places WHERE activity_tag = 'H_0') t ON f.uid = t.uid GROUP BY ALL""",
+    [("sightings", "SELECT * FROM main.sightings UNION ALL SELECT * FROM sightings_december")],
+    stages(("202311",), p="nov_"), stages(("202312",), p="dec_"))

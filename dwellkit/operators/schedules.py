@@ -139,3 +139,25 @@ def typical_day(tagged: DataFrame) -> DataFrame:
     return (per_tag.groupBy("reindex", "day_kind", "hour").agg(most, F.sum("seconds").alias("total"))
             .select("reindex", "day_kind", "hour", "most.activity_tag", "most.seconds",
                     (F.col("most.seconds") / F.col("total")).alias("share")))
+
+
+def home_tours(tagged: DataFrame, cell_km: float = 0.5) -> DataFrame:
+    """Round trips from one stay at a home to the user's next one, with at least one stop between.
+
+    Returns ``uid``, ``stime`` (the first home stay ends), ``etime`` (the next one starts),
+    ``stops``, ``purpose`` (``W`` if any stop is a work place, else ``O``) and ``max_km``, the
+    greatest distance of a stop from the first home.  Stops before a user's first home
+    stay or after the last belong to no tour.
+    """
+    order = Window.partitionBy("uid").orderBy("stime")
+    home = F.col("activity_tag").startswith("H")
+    left = lambda c: F.last(F.when(home, F.col(c)), ignorenulls=True).over(order)
+    rows = tagged.select("uid", "stime", home.alias("home"), F.col("activity_tag").startswith("W").alias("work"),
+                         F.count_if(home).over(order).alias("tour"), left("etime").alias("left_at"),
+                         F.hypot(F.col("loncol") - left("loncol"), F.col("latcol") - left("latcol")).alias("steps"))
+    tours = rows.groupBy("uid", "tour").agg(
+        F.first("left_at").alias("left_at"), F.min("stime").alias("began"), F.count_if(~F.col("home")).alias("stops"),
+        F.when(F.max("work"), "W").otherwise("O").alias("purpose"), (F.max("steps") * cell_km).alias("max_km"))
+    back = F.lead("began").over(Window.partitionBy("uid").orderBy("tour"))
+    return (tours.withColumn("back", back).where("tour > 0 AND stops > 0 AND back IS NOT NULL")
+            .select("uid", F.col("left_at").alias("stime"), F.col("back").alias("etime"), "stops", "purpose", "max_km"))

@@ -68,6 +68,23 @@ def backfill_home_work_flows(sightings: DataFrame, pois: DataFrame, target: str,
     return write_product(sightings, pois, "home_work_flows", target, cfg)
 
 
+def write_home_moves(sightings: DataFrame, pois: DataFrame, target: str, cfg: StayConfig) -> DataFrame:
+    """Store how many users moved their primary home between the two months of ``cfg``, and read it back.
+
+    One row per pair of homes: ``from_loncol, from_latcol, to_loncol, to_latcol, users``.
+    Each month is analysed on its own.  Users with a home in only one month have NULLs
+    for the other.  The later month is the ``period`` that is replaced.
+    """
+    earlier, later = cfg.months
+    homes = [a.homes.where("activity_tag = 'H_0'").select("uid", F.col("loncol").alias(f"{side}_loncol"), F.col("latcol").alias(f"{side}_latcol"))
+             for side, a in zip(("from", "to"), monthly_analyses(sightings, pois, cfg), strict=True)]
+    moves = (homes[0].join(homes[1], "uid", "full")
+             .groupBy("from_loncol", "from_latcol", "to_loncol", "to_latcol").agg(F.count(F.lit(1)).alias("users")))
+    rows = with_period(moves, later)
+    replace_periods(rows, target, [later])
+    return read_result(sightings.sparkSession, target, result_schema(rows), [later])
+
+
 def run_products(sightings: DataFrame, pois: DataFrame, root: str, cfg: StayConfig) -> DataFrame:
     """Write all four products for the months of ``cfg`` from shared stages.
 

@@ -46,7 +46,7 @@ def rows_of(df: DataFrame) -> collections.Counter:
     return collections.Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
-def duck(folder: str, tables=("sightings", "user_pois", "cities", "events")):
+def duck(folder: str, tables=("sightings", "sightings_december", "user_pois", "cities", "events")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")

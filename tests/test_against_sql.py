@@ -71,6 +71,8 @@ STAGES = [
     ("monthly_products_run", jobs.monthly_products_run, monthly_sql.MONTHLY_PRODUCTS_RUN_SQL),
     ("multi_month_backfill", jobs.multi_month_backfill, monthly_sql.MULTI_MONTH_BACKFILL_SQL),
     ("typical_day", jobs.monthly_typical_day, areas_sql.TYPICAL_DAY_SQL),
+    ("home_tours", jobs.home_tours, areas_sql.HOME_TOURS_SQL),
+    ("home_moves", jobs.monthly_home_moves, areas_sql.HOME_MOVES_SQL),
     ("activity_areas", jobs.activity_areas, areas_sql.ACTIVITY_AREAS_SQL),
     ("anonymous_flows", jobs.anonymous_flows, areas_sql.ANONYMOUS_FLOWS_SQL),
 ]
@@ -82,7 +84,7 @@ ODD = {"read_source", "scope_observations", "locate_observations", "slot_positio
        "sightings_by_region", "arrival_delay_profile",
        "od_cells_by_hour", "stay_duration_histogram", "home_work_distance", "quarantine_reasons",
        "commute_length_by_home_cell", "stay_time_by_hour",
-       "user_coverage_profile", "typical_day", "activity_areas", "anonymous_flows"}
+       "user_coverage_profile", "typical_day", "home_tours", "home_moves", "activity_areas", "anonymous_flows"}
 
 
 @pytest.fixture(scope="module")
