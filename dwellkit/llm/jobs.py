@@ -17,7 +17,7 @@ from dwellkit.llm.packing import pack_documents
 from dwellkit.llm.periodic_runs import periodic_runs
 from dwellkit.llm.quality_model import score_quality
 from dwellkit.llm.quality_rules import apply_quality_rules
-from dwellkit.llm.sharding import assign_shards
+from dwellkit.llm.sharding import write_shards
 from dwellkit.llm.token_counts import count_tokens
 from dwellkit.llm.toxicity import ToxicityConfig, ToxicityModel, id_remainder, labelled_sample, score_toxicity, train_toxicity
 from dwellkit.llm.url_filter import UrlRule, judge_urls
@@ -77,8 +77,9 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    return assign_shards(_table(spark, folder, "documents").select("doc_id"), SHARDS)
+    """Write all documents in shards, and return the shard where each is found."""
+    path = fresh_path(results_root(spark), "document_shards")
+    return write_shards(_table(spark, folder, "documents"), SHARDS, path).select("doc_id", "shard")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

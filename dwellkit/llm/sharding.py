@@ -49,14 +49,18 @@ def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id", s
     no rows.
     """
     table = rows.sparkSession.createDataFrame(
-        [(i, shards[k]) for i, k in enumerate(lookup_table(shards, slots).tolist())], "_slot int, _shard string")
+        [(i, shards[k]) for i, k in enumerate(lookup_table(shards, slots).tolist())], "slot int, shard string")
     kept = [c for c in rows.columns if c not in ("slot", "shard")]
-    placed = rows.select(*kept, F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int").alias("_slot"))
-    return placed.join(F.broadcast(table), "_slot").select(*kept, F.col("_slot").alias("slot"), F.col("_shard").alias("shard"))
+    placed = rows.select(*kept, F.pmod(F.xxhash64(F.col(key)), F.lit(slots)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select(*kept, "slot", "shard")
 
 
-def write_shards(rows: DataFrame, shards: Sequence[str], path: str, key: str = "doc_id", files: int = 1) -> None:
-    """Write rows to ``path`` with one folder per shard and up to ``files`` files in each."""
-    placed = assign_shards(rows, shards, key).withColumn("_file", F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(files)))
-    (placed.repartition(len(shards) * files, "shard", "_file").drop("slot", "_file")
-     .write.partitionBy("shard").parquet(path))
+def write_shards(rows: DataFrame, shards: Sequence[str], path: str, key: str = "doc_id", files: int = 1) -> DataFrame:
+    """Write whole rows to ``path``, one folder per shard with up to ``files`` files, and read them back.
+
+    The result has all columns of ``rows`` and ``shard``.  An empty table gives no rows.
+    """
+    placed = assign_shards(rows, shards, key).drop("slot")
+    file = F.pmod(F.xxhash64(F.col(key), F.lit(1)), F.lit(files))
+    placed.repartition(len(shards) * files, "shard", file).write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)

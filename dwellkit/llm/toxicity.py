@@ -324,9 +324,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_column: str, usabl
              .withColumn("_size", F.length("_text")).orderBy(F.xxhash64(id_column), id_column, "_text"))
     texts, values, total = [], [], 0
     for row in found.select("_text", "_label").toLocalIterator():
-        total += len(row["_text"] or "")
-        if total > chars:
-            break
+        size = len(row["_text"] or "")
+        if total + size > chars:
+            continue
+        total += size
         texts.append((row["_text"] or "").encode("utf-8", "surrogatepass"))
         values.append(row["_label"])
     return texts, np.array(values, dtype=np.int64)

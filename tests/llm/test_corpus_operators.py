@@ -24,8 +24,8 @@ from dwellkit.llm.near_duplicates import (NearDuplicateConfig, drop_near_duplica
 from dwellkit.llm.packing import PackingConfig, document_ids, pack_documents, piece_starts
 from dwellkit.llm.quality_model import score_quality
 from dwellkit.llm.quality_rules import apply_quality_rules
-from dwellkit.llm.sharding import assign_shards, lookup_table
-from dwellkit.llm.toxicity import Network, ToxicityConfig, score_toxicity, train_toxicity
+from dwellkit.llm.sharding import assign_shards, lookup_table, write_shards
+from dwellkit.llm.toxicity import Network, ToxicityConfig, labelled_sample, score_toxicity, train_toxicity
 from dwellkit.llm.url_filter import UrlRule, judge_urls
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -269,6 +269,23 @@ def test_distrust_settles_along_a_chain(spark, monkeypatch, small_graph):
     assert [r.verdict for r in rows] == ["block"] * 19 + ["allow"] * 4
 
 
+def test_shards_hold_whole_rows(spark, scratch):
+    rows = [(k, f"text {k}", k) for k in range(50)] + [(None, None, 1), (7, "again", 2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _slot long")
+    stored = write_shards(table, ["a", "b", "c"], f"{scratch}/shards", files=2)
+    assert stored.columns == ["doc_id", "text", "_slot", "shard"]
+    assert sorted(map(str, (tuple(r)[:3] for r in stored.collect()))) == sorted(map(str, rows))
+    assert stored.where("doc_id = 7").select("shard").distinct().count() == 1
+    assert write_shards(table.limit(0), ["a", "b"], f"{scratch}/none").count() == 0
+
+
+def test_a_huge_text_does_not_end_the_sample(spark):
+    docs = spark.createDataFrame([(k, "x" * (1000 if k % 2 else 3)) for k in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(20)], "doc_id long, toxic int")
+    texts, _ = labelled_sample(docs, labels, "toxic", F.lit(True), 100, 500)
+    assert texts == [b"xxx"] * 10
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     rows = jobs.quality_scores(spark, f"{data_root}/sf0.01").where("held_out").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").collect()
