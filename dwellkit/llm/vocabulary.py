@@ -35,7 +35,7 @@ def _byte_names() -> dict[str, int]:
 
 
 def _rank_encoding(settings: dict):
-    """The same vocabulary for ``tiktoken``, which is ten times as fast, or None if it has no such form.
+    """The same vocabulary for ``tiktoken``, which is several times as fast, or None if it has no such form.
 
     That library merges the pair with the lowest id first, so ids must rise in merge order.
     """
