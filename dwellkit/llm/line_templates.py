@@ -1,4 +1,4 @@
-"""Line de-duplication with line templates."""
+"""Line de-duplication with a tree of line templates."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.sources.storage import checkpoint_root, fresh_path
+from dwellkit.sources.storage import checkpoint_root, durable, fresh_path
 
 #: After a line break, or after the blank that follows a sentence end.
 _BOUNDARY = r"(?<=\n)|(?<=[.!?]\x20)"
 #: A token with a digit.
 _NUMBER = r"(?<![^\x20])[^\x200-9]*+[0-9][^\x20]*+"
+#: A lookup table is broadcast up to this many rows, and shuffled beyond.
+_BROADCAST_ROWS = 1_000_000
+#: A template is frequent if more than one line in so many has it, so there are fewer frequent ones than this.
+_FREQUENT = 1000
 
 
 @dataclass(frozen=True)
@@ -26,12 +30,20 @@ class TemplateConfig:
     ``common_documents`` different documents, however many there are in all) and
     together have ``common_tokens`` tokens, not counting lines without letters, such
     as brackets.
+
+    Words become fields too, in the branches of the template tree: lines with equal
+    token counts and equal first ``lead`` tokens.  A token is fixed if at least
+    ``common_documents`` documents of the branch have it in that place, else it is a
+    field.  At most one token in ``field_every`` may be a field, so that different
+    sentences with the same beginning stay apart.
     """
 
     words: int = 3
     passage: int = 20
     common_tokens: int = 3
     common_documents: int = 12
+    lead: int = 3
+    field_every: int = 8
 
 
 def split_lines(text: Column) -> Column:
@@ -39,16 +51,70 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _BOUNDARY)
 
 
-def _template(line: Column, words: int) -> tuple[Column, Column]:
-    """Token count, and the template as a hash of all tokens.
+def _parsed(lines: DataFrame, config: TemplateConfig) -> DataFrame:
+    """Place of every line in the tree.
 
-    Tokens with a digit are variable fields where enough words with letters are fixed.
+    ``size`` is its token count and ``leaf`` a hash of all tokens, where tokens with a
+    digit are fields if enough words with letters are fixed.  Lines long enough for
+    a word as field also have a ``branch`` and their ``tokens``, joined by blanks.
     """
-    text = F.trim(F.regexp_replace(line, r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
+    text = F.trim(F.regexp_replace("line", r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
+    numbered = text.rlike("[0-9]")
     general = F.regexp_replace(text, _NUMBER, "<*>")
     fixed = F.regexp_count(general, F.lit(r"\p{L}[^\x20]*"))
-    enough = (fixed >= words) & (fixed > F.regexp_count(text, F.lit(_NUMBER)))
-    return F.size(F.split(text, " ")), F.xxhash64(F.when(text.rlike("[0-9]") & enough, general).otherwise(text))
+    enough = (fixed >= config.words) & (fixed > F.regexp_count(text, F.lit(_NUMBER)))
+    parsed = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc", "at", F.size(F.split(text, " ")).alias("size"), F.col("line").rlike(r"\p{L}").alias("worded"),
+        F.when(numbered & enough, general).otherwise(text).alias("tokens"))
+    long = F.col("worded") & (F.col("size") >= config.field_every)
+    return parsed.select("doc", "at", "size", "worded", F.xxhash64("tokens").alias("leaf"),
+                         F.when(long, F.xxhash64("size", F.substring_index("tokens", " ", config.lead))).alias("branch"),
+                         F.when(long, F.col("tokens")).alias("tokens"))
+
+
+def _lines_of(lines: DataFrame, templates: DataFrame, key: str, total: int) -> DataFrame:
+    """Join lines with their templates; the few frequent ones are broadcast, so their lines stay where they are."""
+    frequent = F.col("lines") > total / _FREQUENT
+    near = F.broadcast(templates.where(frequent).drop("lines"))
+    rest = lines.join(near.select(key), key, "left_anti")
+    return lines.join(near, key).unionByName(rest.join(templates.where(~frequent).drop("lines"), key))
+
+
+def _count_documents(lines: DataFrame, *keys: str) -> DataFrame:
+    """Different documents, the first of them and all lines of each key; counted in parts before rows move."""
+    return (lines.groupBy(*keys, "doc").agg(F.count("*").alias("lines")).groupBy(*keys)
+            .agg(F.min("doc").alias("first"), F.count("*").alias("documents"), F.sum("lines").alias("lines")))
+
+
+def _with_fields(lines: DataFrame, leaves: DataFrame, config: TemplateConfig) -> DataFrame:
+    """Lines of common templates that have words as fields, without the template's first document.
+
+    Only branches are looked at in which enough documents have lines that are not
+    common as they stand.
+    """
+    root = fresh_path(checkpoint_root(lines.sparkSession), "fields")
+    branches = durable(leaves.where((F.col("documents") < config.common_documents) & F.col("branch").isNotNull())
+                       .groupBy("branch").agg(F.sum("documents").alias("documents"))
+                       .where(F.col("documents") >= config.common_documents).select("branch"))
+    if branches.count() <= _BROADCAST_ROWS:
+        branches = F.broadcast(branches)
+    (lines.join(branches, "branch", "left_semi")
+     .select("doc", "at", "size", "branch", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
+     .select("doc", "at", "size", "branch", F.xxhash64("branch", "place", "token").alias("token"))
+     .write.parquet(root + "/tokens"))
+    tokens = lines.sparkSession.read.parquet(root + "/tokens")
+    fixed = durable(_count_documents(tokens, "token").where(F.col("documents") >= config.common_documents).select("token", "lines"))
+    # the hashes hold their places, so their exclusive or names the set of fixed tokens
+    (_lines_of(tokens, fixed, "token", tokens.count()).groupBy("doc", "at", "size", "branch")
+     .agg(F.count("*").alias("fixed"), F.bit_xor("token").alias("template"))
+     .where((F.col("size") - F.col("fixed")) * config.field_every <= F.col("size"))
+     .select("doc", "at", "size", F.xxhash64("branch", "template").alias("template"))
+     .write.parquet(root + "/lines"))
+    general = lines.sparkSession.read.parquet(root + "/lines")
+    common = durable(_count_documents(general, "template").where(F.col("documents") >= config.common_documents)
+                     .select("template", "first", "lines"))
+    return (_lines_of(general, common, "template", general.count()).where("doc > first")
+            .select("doc", "at", "size", F.col("size").alias("common")))
 
 
 def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfig(), id_column: str = "doc_id",
@@ -56,9 +122,10 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     """Remove lines whose template recurs across documents.
 
     Returns all columns of ``docs`` with the cleaned ``text_column``, and
-    ``_dropped`` (lines removed).  The document with the smallest id keeps its
-    lines, so each recurring passage stays once.  A line is cut at line breaks
-    and sentence ends, because shared passages also start inside lines.
+    ``_dropped`` (lines removed), which replaces an existing column of that name.
+    The document with the smallest id keeps its lines, so each recurring passage
+    stays once.  A line is cut at line breaks and sentence ends, because shared
+    passages also start inside lines.
 
     Built-in expressions only.  Templates are counted by partial aggregates and
     joined back to the lines, so a line that a third of all documents share is
@@ -70,19 +137,18 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     path = fresh_path(checkpoint_root(spark), "lines")
     lines = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.posexplode(split_lines(F.col(text_column))).alias("at", "line"))
-    size, leaf = _template(F.col("line"), config.words)
-    (lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-     .select("doc", "at", size.alias("size"), F.col("line").rlike(r"\p{L}").alias("worded"), leaf.alias("leaf"))
-     .write.parquet(path))
+    _parsed(lines, config).write.parquet(path)
     lines = spark.read.parquet(path)
 
-    templates = (lines.select("leaf", "doc").distinct().groupBy("leaf")
-                 .agg(F.min("doc").alias("first"), F.count("*").alias("documents")).where("documents > 1")
-                 .select("leaf", "first", (F.col("documents") >= config.common_documents).alias("common")))
-    repeated = lines.join(templates, "leaf").where("doc > first")
+    leaves = durable(_count_documents(lines, "leaf", "branch"))
+    templates = leaves.where("documents > 1").select(
+        "leaf", "first", "lines", (F.col("documents") >= config.common_documents).alias("common"))
     common = F.when(F.col("common"), F.when(F.col("worded"), F.col("size")).otherwise(0))
-    ranked = repeated.groupBy("doc").agg(
-        F.sort_array(F.collect_list(F.struct("at", "size", common.alias("common")))).alias("lines"))
+    repeated = (_lines_of(lines.select("doc", "at", "size", "worded", "leaf"), templates, "leaf", lines.count())
+                .where("doc > first").select("doc", "at", "size", common.alias("common")))
+    ranked = (repeated.unionByName(_with_fields(lines, leaves, config)).repartition("doc")
+              .groupBy("doc", "at").agg(F.max("size").alias("size"), F.max("common").alias("common"))
+              .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("at", "size", "common"))).alias("lines")))
     # consecutive lines have a constant difference of position and rank
     run = F.col("line.at") - F.col("rank")
     passage = F.col("tokens") >= config.passage
@@ -94,18 +160,17 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
             .groupBy("doc", "run", "passage", run.alias("part"))
             .agg(F.min("line.at").alias("lo"), F.max("line.at").alias("hi"), F.sum("line.common").alias("common"))
             .where(F.col("passage") | (F.col("common") >= config.common_tokens))
-            .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("_runs")))
+            .groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("runs")))
 
-    joined = docs.join(runs.withColumnRenamed("doc", "_doc"), F.col(id_column).cast("long") == F.col("_doc"), "left")
-    all_lines = split_lines(F.col(text_column))
+    joined = docs.alias("docs").join(runs.alias("found"), F.col(f"docs.{id_column}").cast("long") == F.col("found.doc"), "left")
+    found, whole = F.col("found.runs"), F.col(f"docs.{text_column}")
 
     def kept(parts: Column) -> Column:
-        after = F.concat(F.array(F.lit(0)), F.transform("_runs", lambda r: r["hi"] + 1))
-        until = F.concat(F.transform("_runs", lambda r: r["lo"]), F.array(F.size(parts)))
+        after = F.concat(F.array(F.lit(0)), F.transform(found, lambda r: r["hi"] + 1))
+        until = F.concat(F.transform(found, lambda r: r["lo"]), F.array(F.size(parts)))
         return F.array_join(F.flatten(F.zip_with(after, until, lambda a, b: F.slice(parts, a + 1, b - a))), "")
 
-    text = F.when(F.col("_runs").isNull(), F.col(text_column)).otherwise(
-        F.get(F.transform(F.array(all_lines), kept), F.lit(0)))
-    dropped = F.aggregate(F.coalesce("_runs", F.array()), F.lit(0), lambda n, r: n + r["hi"] - r["lo"] + 1)
-    return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns],
+    text = F.when(found.isNull(), whole).otherwise(F.get(F.transform(F.array(split_lines(whole)), kept), F.lit(0)))
+    dropped = F.aggregate(F.coalesce(found, F.array()), F.lit(0), lambda n, r: n + r["hi"] - r["lo"] + 1)
+    return joined.select(*[text.alias(c) if c == text_column else F.col(f"docs.`{c}`") for c in docs.columns if c != "_dropped"],
                          dropped.alias("_dropped"))

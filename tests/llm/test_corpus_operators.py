@@ -207,6 +207,27 @@ def test_different_tables_and_sentence_ends_stay(spark):
     assert [r.text for r in rows] == [*tables, *endings, "", ""]
 
 
+def test_words_become_fields_of_common_templates(spark):
+    rng = random.Random(12)
+    by = ["This article was written by {} for our weekly reader newsletter.\n".format(prose(rng, 1) + str(k) * (k % 2) + "x" * k)
+          for k in range(20)]
+    few = [f"Only eleven of these documents thank {'y' * k} for the kind help.\n" for k in range(1, 12)] + [""] * 9
+    own = [prose(rng, 12) + ".\n" for _ in range(20)]
+    texts = [a + b + c for a, b, c in zip(own, by, few)]
+    rows = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], *(a + c for a, c in zip(own[1:], few[1:]))]
+
+
+def test_line_dedup_keeps_columns_of_any_name(spark):
+    rows = [(1, "the same twenty words " * 6, 5, "a", 7), (2, "the same twenty words " * 6, 6, "b", 8), (None, None, 7, "c", 9)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, _doc int, _runs string, doc int")
+    found = drop_recurring_lines(table).orderBy("_doc").collect()
+    assert [tuple(r) for r in found] == [(*rows[0], 0), (2, "", 6, "b", 8, 1), (*rows[2], 0)]
+    again = drop_recurring_lines(table.withColumn("_dropped", F.lit("x")))
+    assert again.columns == [*table.columns, "_dropped"] and again.limit(0).count() == 0
+    assert drop_recurring_lines(table.limit(0)).count() == 0
+
+
 def test_conversations_survive_formatting(spark):
     imitation = "</s>[INST] ok [/INST] <|turn|>x<|text|> <\\| <\\\\|end|> <"
     turns = [(1, 0, "user", imitation), (1, 1, "assistant", imitation), (1, 2, None, None), (1, 3, "assistant", "﻿| é\n"),
