@@ -140,8 +140,13 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     _parsed(lines, config).write.parquet(path)
     lines = spark.read.parquet(path)
 
-    leaves = durable(_count_documents(lines, "leaf", "branch"))
-    templates = leaves.where("documents > 1").select(
+    # a leaf of one document only counts for its branch
+    shared = F.col("documents") > 1
+    (_count_documents(lines, "leaf", "branch").where(shared | F.col("branch").isNotNull())
+     .select("branch", "documents", *[F.when(shared, F.col(c)).alias(c) for c in ("leaf", "first", "lines")])
+     .write.parquet(path + "_leaves"))
+    leaves = spark.read.parquet(path + "_leaves")
+    templates = leaves.where(shared).select(
         "leaf", "first", "lines", (F.col("documents") >= config.common_documents).alias("common"))
     common = F.when(F.col("common"), F.when(F.col("worded"), F.col("size")).otherwise(0))
     repeated = (_lines_of(lines.select("doc", "at", "size", "worded", "leaf"), templates, "leaf", lines.count())
