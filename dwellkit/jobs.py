@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.config import StayConfig
-from dwellkit.operators import areas, patterns, positions, reports, rhythms, schedules
+from dwellkit.operators import areas, patterns, positions, regions, reports, rhythms, schedules
 from dwellkit.plans import erasure, monthly
 from dwellkit.plans.analysis import StayAnalysis
 from dwellkit.sources import ingest, sinks
@@ -318,6 +318,13 @@ def anonymous_flows(spark, data_dir):
     return areas.anonymous_flows(analysis(spark, data_dir).pairs)
 
 
+def commuting_regions(spark, data_dir):
+    """Region of every cell with commuters; size, residents and closure of the regions are stored beside."""
+    cells, described = regions.commuting_regions(analysis(spark, data_dir).pairs)
+    described.write.parquet(fresh_path(results_root(spark), "commuting_regions"))
+    return cells
+
+
 # -- reports -----------------------------------------------------------------------------
 def home_population_by_cell(spark, data_dir):
     return reports.home_population_by_cell(analysis(spark, data_dir).homes)

@@ -13,7 +13,7 @@ _HALF_AROUND = ((0, 1), (1, -1), (1, 0), (1, 1))
 _DIGIT_BITS = 10
 
 
-def _cell_id(lon: Column, lat: Column) -> Column:
+def cell_id(lon: Column, lat: Column) -> Column:
     """One number for a cell."""
     return F.shiftleft(lon.cast("long"), 32) + lat
 
@@ -49,8 +49,8 @@ def activity_areas(stays: DataFrame, share: float = 0.5) -> DataFrame:
     """
     cells = durable(stays.groupBy("loncol", "latcol").agg(F.sum("duration").alias("seconds")))
     busy = durable(cells.where(F.col("seconds") >= least_busy_seconds(cells, share))
-                   .withColumn("cell", _cell_id(F.col("loncol"), F.col("latcol"))))
-    around = F.explode(F.array(*[_cell_id(F.col("loncol") + x, F.col("latcol") + y) for x, y in _HALF_AROUND]))
+                   .withColumn("cell", cell_id(F.col("loncol"), F.col("latcol"))))
+    around = F.explode(F.array(*[cell_id(F.col("loncol") + x, F.col("latcol") + y) for x, y in _HALF_AROUND]))
     links = busy.select(F.col("cell").alias("a"), around.alias("cell")).join(busy.select("cell"), "cell").select("a", "cell")
     joined = connected_components(links).withColumnRenamed("node", "cell")
     placed = durable(busy.join(joined, "cell", "left").withColumn("area", F.coalesce("component", "cell")).drop("component"))
