@@ -137,7 +137,7 @@ def drop_recurring_lines(docs: DataFrame, config: TemplateConfig = TemplateConfi
     path = fresh_path(checkpoint_root(spark), "lines")
     lines = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.posexplode(split_lines(F.col(text_column))).alias("at", "line"))
-    _parsed(lines, config).write.parquet(path)
+    _parsed(lines, config).write.option("compression", "zstd").parquet(path)
     lines = spark.read.parquet(path)
 
     # a leaf of one document only counts for its branch
