@@ -2,6 +2,7 @@
 
 import collections
 import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from dwellkit import StayAnalysis, StayConfig
 from dwellkit.operators import positions
 from dwellkit.sources import ingest
 from dwellkit.sources.schemas import SIGHTINGS_SCHEMA, USER_POIS_SCHEMA
+from dwellkit.streaming import stays as stay_stream
 from dwellkit.streaming.ingest import sighting_stream, start_ingest
 from dwellkit.streaming.population import PopulationStream, credible_observations
 from dwellkit.streaming.stays import StayStream
@@ -95,6 +97,34 @@ def test_repeated_batch_changes_no_stays(spark, parts, scratch):
     assert rows_of(job.flows(spark).drop("period")) == rows_of(batch.home_work_flows)
 
 
+def test_merged_batches_equal_the_batch_jobs(spark, parts, scratch, monkeypatch):
+    raw, pois, paths = parts
+    job = StayStream(pois, scratch, StayConfig(), level="stays", buckets=2, merge_every=2)
+    batches = [spark.read.schema(SIGHTINGS_SCHEMA).parquet(p) for p in (*paths[::-1], *paths[:2])]
+    batches[4:] = [b.limit(0) for b in batches[4:]]  # batches without rows count, too
+    for number, batch in enumerate(batches[:4]):
+        job.process(batch, number)
+    expected = StayAnalysis(raw, pois, StayConfig())
+
+    def stop(*_):
+        raise InterruptedError
+
+    # Stopped between the merged sums and stays, right after the merge, and before the batch's stays.
+    for owner, name in ((stay_stream, "_current"), (job, "batch_sums"), (job, "_refresh_stays")):
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, name, stop)
+            with pytest.raises(InterruptedError):
+                job.process(batches[4], 4)
+        assert rows_of(job.stays(spark)) == rows_of(expected.stays)
+    for number in (4, 5, 5, 6, 7, 8):
+        job.process(batches[min(number, 5)], number)
+    assert rows_of(job.slot_positions(spark)) == rows_of(expected.slots)
+    assert rows_of(job.stays(spark)) == rows_of(expected.stays)
+    merged = spark.read.parquet(f"{scratch}/stays/part=merged-0")
+    assert merged.count() == expected.stays.count()
+    assert len(list(Path(scratch, "stays").glob("part=*"))) == 6
+
+
 @pytest.mark.parametrize("silence", [24, 24 * 7])
 def test_current_population_equals_a_replay(spark, parts, scratch, silence):
     raw, pois, paths = parts
