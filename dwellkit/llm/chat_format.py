@@ -82,16 +82,22 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def format_conversations(messages: DataFrame, branches: int = 1, trained_role: str = "assistant") -> DataFrame:
     """Format the best paths of reply trees, one conversation per row.
 
-    ``messages`` has ``tree, node, parent, score, role, text``, ``node`` unique
-    within its tree.  Returns ``tree``, ``branch``, ``text`` and ``loss``: the
-    character ranges (``start``, ``length``) of ``text`` that training learns from,
-    one per message of ``trained_role``.
+    ``messages`` has ``tree, node, parent, score, role, text``.  Returns ``tree``,
+    ``branch``, ``text`` and ``loss``: the character ranges (``start``, ``length``) of
+    ``text`` that training learns from, one per message of ``trained_role``.
+
+    Of rows with the same tree and node, such as messages delivered twice, the one with
+    the smallest parent, score, role and text counts (compared in this order, NULL
+    first).  Rows without a tree or node are left out.  An empty table gives no rows.
 
     Roles and texts are escaped, so no message can imitate the template.  NULL
     roles and texts count as empty.  A reply whose parent is missing starts a
     conversation of its own; replies that only answer each other in a circle have
     no root and belong to none.  A conversation is one row, so it must fit one.
     """
+    fields = F.struct("parent", "score", "role", "text")
+    messages = (messages.where("tree IS NOT NULL AND node IS NOT NULL").groupBy("tree", "node")
+                .agg(F.min(fields).alias("said")).select("tree", "node", "said.*"))
     rooted = messages.join(messages.select("tree", F.col("node").alias("parent"), F.lit(True).alias("_known")),
                            ["tree", "parent"], "left").withColumn("parent", F.when(F.col("_known"), F.col("parent")))
     said = messages.select("tree", "node", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("said"))
