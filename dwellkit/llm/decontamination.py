@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import pickle
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
@@ -97,11 +98,33 @@ def in_parts(items: Iterable[tuple[int, str | None]], window: int, max_words: in
         yield part
 
 
-def _send_finders(benchmark: DataFrame, window: int, item_column: str, text_column: str, max_words: int) -> list[Broadcast]:
-    """Build the automaton of each part of a benchmark and broadcast it, pickled."""
+@dataclass(frozen=True)
+class _Part:
+    """Benchmark items that one automaton searches for.
+
+    Only their texts are broadcast, far smaller than the automaton.  Each Python worker
+    builds it and keeps it for its next tasks, until one of another part comes.
+    """
+
+    key: str
+    items: Broadcast
+    window: int
+
+    def finder(self) -> PassageFinder:
+        if self.key not in _BUILT:
+            _BUILT.clear()
+            _BUILT[self.key] = PassageFinder(self.items.value, self.window)
+        return _BUILT[self.key]
+
+
+_BUILT: dict[str, PassageFinder] = {}
+
+
+def _send_parts(benchmark: DataFrame, window: int, item_column: str, text_column: str, max_words: int) -> list[_Part]:
+    """Broadcast the items of a benchmark in parts."""
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(text_column).cast("string").alias("said")
                              ).where("item IS NOT NULL")
-    return [benchmark.sparkSession.sparkContext.broadcast(pickle.dumps(PassageFinder(part, window)))
+    return [_Part(uuid.uuid4().hex, benchmark.sparkSession.sparkContext.broadcast(part), window)
             for part in in_parts(map(tuple, items.toLocalIterator()), window, max_words)]
 
 
@@ -119,12 +142,12 @@ def _merged(ranges: Iterable[tuple[int, int, int, int]]) -> list[tuple[int, int,
 _RANGE = "struct<lo: int, hi: int, start: int, end: int>"
 
 
-def _scan(docs: DataFrame, finder: Broadcast) -> DataFrame:
+def _scan(docs: DataFrame, part: _Part) -> DataFrame:
     """``row, id, n_words, items, ranges`` of every row of ``row, id, text`` for one part of the benchmark."""
     kind = pa.struct([(name, pa.int32()) for name in ("lo", "hi", "start", "end")])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = pickle.loads(finder.value)
+        passages = part.finder()
         for batch in batches:
             n_words, found, places = [], [], []
             for text in batch.column(2):
@@ -152,7 +175,7 @@ def _merge_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
                    text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text",
-                   max_words: int = 1_000_000) -> DataFrame:
+                   max_words: int = 200_000) -> DataFrame:
     """Mark benchmark passages in whole documents.
 
     A passage is ``window`` consecutive words of an item; an item with fewer
@@ -161,20 +184,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     rising) and ``spans`` (``start``, ``end`` character offsets of the found
     stretches in the original text).
 
-    The automaton is sent to every executor.  A benchmark of more than
-    ``max_words`` words has several, one for each part; the documents are then
-    stored once and scanned for each part.  NULL and empty texts have no words,
+    An automaton takes about 500 bytes for each benchmark word in every Python
+    worker.  A benchmark of more than ``max_words`` words has several, one for each
+    part; the documents are then stored once and scanned for each part.  NULL and empty texts have no words,
     in either table; items without an id are ignored; repeated items count once
-    per id; an empty benchmark finds nothing.
+    per id; an empty benchmark finds nothing.  Repeated documents give a row each, and
+    an empty document table none.
     """
-    finders = _send_finders(benchmark, window, item_column, item_text_column, max_words)
+    parts = _send_parts(benchmark, window, item_column, item_text_column, max_words)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
                        F.col(text_column).cast("string").alias("text"))
-    if len(finders) == 1:
-        found = _scan(rows, finders[0])
+    if len(parts) == 1:
+        found = _scan(rows, parts[0])
     else:
         rows = durable(rows)  # each row keeps its number in all scans
-        found = (reduce(DataFrame.union, [_scan(rows, finder) for finder in finders]).groupBy("row")
+        found = (reduce(DataFrame.union, [_scan(rows, part) for part in parts]).groupBy("row")
                  .agg(F.first("id").alias("id"), F.first("n_words").alias("n_words"),
                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
                       F.flatten(F.collect_list("ranges")).alias("ranges")))
@@ -186,21 +210,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
 
 def drop_contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
                                 item_column: str = "item_id", item_text_column: str = "text",
-                                max_words: int = 1_000_000) -> DataFrame:
+                                max_words: int = 200_000) -> DataFrame:
     """The rows of ``docs`` without any passage that :func:`benchmark_hits` finds, with all columns."""
-    finders = _send_finders(benchmark, window, item_column, item_text_column, max_words)
+    parts = _send_parts(benchmark, window, item_column, item_text_column, max_words)
 
-    def keep(finder: Broadcast, at: int, clean: bool):
+    def keep(part: _Part, at: int, clean: bool):
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            passages = pickle.loads(finder.value)
+            passages = part.finder()
             for batch in batches:
                 wanted = [clean != bool(passages.find(normal_words(text.as_py()))[0]) for text in batch.column(at)]
                 yield batch.filter(pa.array(wanted, pa.bool_()))
         return scan
 
-    if len(finders) == 1:
-        return docs.mapInArrow(keep(finders[0], docs.columns.index(text_column), True), docs.schema)
-    rows = durable(docs.withColumn("_row", F.monotonically_increasing_id()))
-    texts = rows.select("_row", text_column)
-    found = reduce(DataFrame.union, [texts.mapInArrow(keep(finder, 1, False), texts.schema).select("_row") for finder in finders])
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    if len(parts) == 1:
+        return docs.mapInArrow(keep(parts[0], docs.columns.index(text_column), True), docs.schema)
+    rows = durable(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    texts = rows.select("row", F.col("doc")[text_column].alias("text"))
+    found = reduce(DataFrame.union, [texts.mapInArrow(keep(part, 1, False), texts.schema).select("row") for part in parts])
+    return rows.join(found, "row", "left_anti").select("doc.*")

@@ -143,6 +143,42 @@ def test_large_benchmarks_are_searched_in_parts(spark):
     assert clean == {row[0] for row in whole if not row[2]}
 
 
+def passages_by_hand(words, items):
+    """Hit words and found items, by comparing every window with every place."""
+    hit, found = set(), set()
+    for item, text in items:
+        own = text.lower().replace(".", " ").split()
+        for at in range(max(1, len(own) - 9) if own else 0):
+            window = own[at:at + 10]
+            for i in range(len(words) - len(window) + 1):
+                if words[i:i + len(window)] == window:
+                    hit.update(range(i, i + len(window)))
+                    found.add(item)
+    return len(hit), sorted(found)
+
+
+@pytest.mark.parametrize("max_words", [40, 10_000])
+def test_benchmark_passages_equal_brute_force(spark, max_words):
+    rng = random.Random(21)
+    items = [(k, prose(rng, rng.choice((4, 9, 10, 11, 30)))) for k in range(12)]
+    texts = [""]
+    for _ in range(40):
+        own = rng.choice(items)[1].split()
+        at = rng.randrange(len(own))
+        texts.append(" ".join([prose(rng, 12), *own[at:at + rng.choice((8, 10, 15, 30))], prose(rng, 3), rng.choice(items)[1]]))
+    rows = [(i, t, i) for i, t in enumerate([*texts, texts[1]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    expected = [passages_by_hand(t.lower().replace(".", " ").split(), items) for _, t, _ in rows]
+    got = benchmark_hits(docs, benchmark, max_words=max_words).orderBy("doc_id").collect()
+    assert [(r.n_hit, list(r["items"])) for r in got] == expected
+    clean = drop_contaminated_documents(docs, benchmark, max_words=max_words)
+    assert clean.columns == docs.columns
+    assert sorted(map(tuple, clean.collect())) == [row for row, (n, _) in zip(rows, expected) if not n]
+    assert drop_contaminated_documents(docs.limit(0), benchmark, max_words=max_words).count() == 0
+    assert benchmark_hits(docs.limit(0), benchmark, max_words=max_words).count() == 0
+
+
 def rules_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = collections.defaultdict(list)
@@ -252,6 +288,15 @@ def test_best_branches_of_a_reply_tree(spark):
     assert [r[0] for r in rows] == [["m1", "m3", "m5"], ["m1", "m2", "m4", "m6"], ["m7"]]
 
 
+def test_messages_delivered_twice_count_once(spark):
+    chain = [(1, k, k - 1 if k else None, 0.0, "assistant" if k % 2 else "user", f"m{k} " * (50_000 if k == 2 else 1)) for k in range(4)]
+    odd = [(None, 0, None, 0.0, "user", "no tree"), (1, None, 0, 9.0, "user", "no node"), (1, 3, 2, 0.0, "assistant", "zz edited")]
+    messages = spark.createDataFrame([*chain, *chain, *odd], "tree long, node long, parent long, score double, role string, text string")
+    rows = format_conversations(messages, branches=3).select(read_turns(F.col("text"))["text"]).collect()
+    assert [r[0] for r in rows] == [[m[5] for m in chain]]
+    assert format_conversations(messages.limit(0)).count() == 0
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{k}" for k in range(10)]
     table = lookup_table(names, 1009)
