@@ -339,9 +339,10 @@ def drop_near_duplicates(docs: DataFrame, config: NearDuplicateConfig = NearDupl
     stay otherwise.  Texts without words all stay.
     """
     found = near_duplicate_components(docs, config, id_column, text_column).where("n_shingles > 0").select(
-        F.col(id_column).alias("_near_id"), F.col("text_hash").alias("_near_hash"), "component_id", "kept")
-    extra = found.where("component_id IS NOT NULL AND NOT kept").select("_near_id", "_near_hash")
-    repeated = durable(found.where("kept").groupBy("_near_id", "_near_hash").count().where("count > 1").select("_near_id", "_near_hash"))
-    same = F.col(id_column).cast("long").eqNullSafe(F.col("_near_id")) & (F.xxhash64(text_column) == F.col("_near_hash"))
-    once = docs.join(repeated, same).dropDuplicates(["_near_id", "_near_hash"]).select(docs.columns)
-    return docs.join(extra.union(repeated), same, "left_anti").union(once)
+        F.col(id_column).alias("near_id"), F.col("text_hash").alias("near_hash"), "component_id", "kept")
+    extra = found.where("component_id IS NOT NULL AND NOT kept").select("near_id", "near_hash")
+    repeated = durable(found.where("kept").groupBy("near_id", "near_hash").count().where("count > 1").select("near_id", "near_hash"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("hash"), F.struct("*").alias("doc"))
+    same = F.col("id").eqNullSafe(F.col("near_id")) & (F.col("hash") == F.col("near_hash"))
+    once = rows.join(repeated, same).dropDuplicates(["near_id", "near_hash"]).select("doc.*")
+    return rows.join(extra.union(repeated), same, "left_anti").select("doc.*").union(once)

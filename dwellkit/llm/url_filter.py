@@ -131,8 +131,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], config: PropagationCo
     Returns id, ``host``, ``path``, ``rule`` (the longest fitting rule, or NULL),
     ``verdict``, ``trust`` and ``distrust`` of the host.  Where no rule fits, the
     host decides: hosts with mostly allowed pages are trusted seeds, those with
-    mostly blocked pages blocked seeds, and both spread over ``html`` links.  A
-    host that neither reaches is allowed.
+    mostly blocked pages blocked seeds, and both spread over ``html`` links.  A host
+    with as many allowed as blocked pages is no seed; one that neither reaches is allowed.
 
     Pages without a usable URL have an empty host and path and are allowed.
     Repeated rows are judged alike; an empty table gives no rows.
