@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellkit.operators.areas import cell_id
 from dwellkit.operators.graphs import connected_components
-from dwellkit.sources.storage import durable
+from dwellkit.sources.storage import stored
 
 
 def _best_moves(units: DataFrame, links: DataFrame, users: int, turn: int) -> DataFrame:
@@ -34,7 +34,7 @@ def _best_moves(units: DataFrame, links: DataFrame, users: int, turn: int) -> Da
     best = (options.join(own, "unit").where("target <> source").withColumn("gain", gain).where("gain > 0")
             .groupBy("unit", "source", "ends").agg(F.max(F.struct("gain", "target")).alias("best"))
             .select("unit", "source", "ends", "best.*"))
-    proposals = durable(best)
+    proposals = stored(best)
     rank = F.struct("gain", "unit")
     roles = (proposals.select(F.col("source").alias("region"), rank.alias("rank"), F.lit(True).alias("gives"))
              .union(proposals.select("target", rank, F.lit(False)))
@@ -60,11 +60,11 @@ def _settled(cells: DataFrame, links: DataFrame, users: int, whole: bool, turn:
             between = (links.join(region, "unit").join(region.toDF("other", "to"), "other").where("region <> to")
                        .groupBy(F.col("region").alias("unit"), F.col("to").alias("other")).agg(F.sum("users").alias("users")))
             key = "region"
-        moves = durable(_best_moves(units, between, users, turn).withColumnRenamed("unit", "moved"))
+        moves = stored(_best_moves(units, between, users, turn).withColumnRenamed("unit", "moved"))
         if moves.isEmpty():
             return cells, turn
         turn += 1
-        cells = durable(cells.join(moves, F.col(key) == F.col("moved"), "left")
+        cells = stored(cells.join(moves, F.col(key) == F.col("moved"), "left")
                         .select("unit", F.coalesce("target", "region").alias("region"), "ends"))
 
 
@@ -73,7 +73,7 @@ def _connected(cells: DataFrame, links: DataFrame) -> DataFrame:
     region = cells.select("unit", "region")
     inside = links.join(region, "unit").join(region.toDF("other", "to"), "other").where("region = to").select("unit", "other")
     parts = connected_components(inside).toDF("unit", "part")
-    return durable(cells.join(parts, "unit", "left").select("unit", F.coalesce("part", "unit").alias("region"), "ends"))
+    return stored(cells.join(parts, "unit", "left").select("unit", F.coalesce("part", "unit").alias("region"), "ends"))
 
 
 def commuting_regions(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,14 +90,14 @@ def commuting_regions(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     with the users.  Without pairs both are empty.
     """
     home, work = ((F.col(f"{k}loncol"), F.col(f"{k}latcol")) for k in "hw")
-    flows = durable(pairs.where("htype = 'H_0' AND wtype = 'W_0'")
+    flows = stored(pairs.where("htype = 'H_0' AND wtype = 'W_0'")
                     .groupBy(cell_id(*home).alias("home"), cell_id(*work).alias("work"), "hloncol", "hlatcol", "wloncol", "wlatcol")
                     .agg(F.count("*").alias("users")))
     ends = (flows.select(F.col("home").alias("unit"), F.col("hloncol").alias("loncol"), F.col("hlatcol").alias("latcol"), "users")
             .union(flows.select("work", "wloncol", "wlatcol", "users")))
-    places = durable(ends.groupBy("unit", "loncol", "latcol").agg(F.sum("users").alias("ends")))
+    places = stored(ends.groupBy("unit", "loncol", "latcol").agg(F.sum("users").alias("ends")))
     apart = flows.where("home <> work")
-    links = durable(apart.select(F.col("home").alias("unit"), F.col("work").alias("other"), "users")
+    links = stored(apart.select(F.col("home").alias("unit"), F.col("work").alias("other"), "users")
                     .union(apart.select("work", "home", "users"))
                     .groupBy("unit", "other").agg(F.sum("users").alias("users")))
     users = flows.agg(F.sum("users")).first()[0] or 0
@@ -112,8 +112,8 @@ def commuting_regions(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         cells = _connected(cells, links)
 
     sizes = cells.groupBy("region").agg(F.count("*").alias("cells"), F.min("unit").alias("first"))
-    numbers = durable(sizes.select("region", "cells", F.row_number().over(Window.orderBy(F.desc("cells"), "first")).alias("number")))
-    numbered = durable(places.join(cells.select("unit", "region"), "unit").join(numbers, "region")
+    numbers = stored(sizes.select("region", "cells", F.row_number().over(Window.orderBy(F.desc("cells"), "first")).alias("number")))
+    numbered = stored(places.join(cells.select("unit", "region"), "unit").join(numbers, "region")
                        .select("unit", "loncol", "latcol", F.col("number").alias("region")))
     of = numbered.select("unit", "region")
     inside = F.sum(F.when(F.col("region") == F.col("to"), F.col("users")).otherwise(0))

@@ -50,3 +50,16 @@ def durable(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``durable``, for loops whose tables are made from those of the turn before.
+
+    A checkpoint keeps the size that was estimated for its plan, and a join is estimated
+    as the product of its sides.  In a loop that number gets several times as many digits
+    each turn, until it fills the driver.  Files read back have the size they really have.
+    """
+    spark = df.sparkSession
+    path = fresh_path(checkpoint_root(spark), "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 import collections
 import itertools
 import random
+import re
 
 import pytest
 
@@ -63,3 +64,13 @@ def test_two_centres_with_their_suburbs(spark):
 
 def test_no_commuters_give_no_regions(spark):
     assert regions_of(spark, []) == ({}, [])
+
+
+def test_turns_do_not_inflate_the_size_that_spark_expects(spark, capsys):
+    """A size that multiplies with every join of every turn ends up with millions of digits."""
+    rng = random.Random(3)
+    rows = [(k, rng.randrange(30), 5, "H_0", rng.randrange(30), 5, "W_0") for k in range(60)]
+    cells, _ = commuting_regions(spark.createDataFrame(rows, PAIRS))
+    cells.explain("cost")
+    sizes = re.findall(r"sizeInBytes=([^,)]*)", capsys.readouterr().out)
+    assert sizes and all(size.endswith((" B", "KiB")) and "E+" not in size for size in sizes)
