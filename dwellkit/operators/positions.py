@@ -20,6 +20,7 @@ from dwellkit.functions.grid import cell_index, lat_cell, lon_cell, valid_lat, v
 
 LON = "weighted_centroid_lon"
 LAT = "weighted_centroid_lat"
+TASK_ROWS = 500_000  # rows that one task of the analysis takes
 
 
 def in_region(cfg: StayConfig) -> Column:
@@ -94,7 +95,17 @@ def slot_positions(located: DataFrame, cfg: StayConfig) -> DataFrame:
     return _grid_means(means, F.col("_lon"), F.col("_lat"), cfg)
 
 
-def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
+def user_partitions(rows: int, cores: int) -> int:
+    """Number of tasks over which ``rows`` observations and places are dealt by user.
+
+    A task sorts its rows several times, once for each order of the windows, so its
+    memory follows its rows.  Larger tables get more tasks, not larger ones; small
+    tables still use all cores.
+    """
+    return max(2, rows // TASK_ROWS + 1, min(cores, 10 * rows // TASK_ROWS + 1))
+
+
+def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig, partitions: int | None = None) -> DataFrame:
     """Additive coordinate sums per user and slot: ``uid, slot, sum_lon, n_lon, sum_lat, n_lat, located``.
 
     ``located`` is the number of rows that ``locate_observations`` has for the slot.
@@ -110,6 +121,10 @@ def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
     further shuffle of the counts follows.  Sums of disjoint sets of
     observations add up, which is what lets a stream keep positions exact as
     late rows arrive.
+
+    ``partitions`` is the number of tasks from that shuffle on (see
+    ``user_partitions``).  By default Spark chooses it by the compressed size of
+    the rows, which suits small batches.
     """
     counts = (scoped.where("poi_id IS NOT NULL")  # a window would pair NULLs, a join does not
               .select("uid", "poi_id",
@@ -125,7 +140,7 @@ def slot_sums(scoped: DataFrame, pois: DataFrame, cfg: StayConfig) -> DataFrame:
                           F.lit(None).cast("double").alias("_x"),
                           F.lit(None).cast("double").alias("_y"))
             .unionByName(places)
-            .repartition("uid"))
+            .repartition(*([partitions] if partitions else []), "uid"))
     place = Window.partitionBy("uid", "poi_id")
     is_place = F.col("_n").isNull()
     matched = (rows

@@ -4,9 +4,10 @@
 months.  Every stage is a cached property, so each intermediate DataFrame is
 built once and shared by all products that read it: within one action
 Spark then plans the shared stages once (identical exchanges are reused).
-Nothing runs until an action or a write, except that the user index and what
-needs it (``index``, ``tagged``, ``trips`` and the schedules) store the tagged
-stays when first read.
+Nothing runs until an action or a write, with two exceptions: the first stage
+after ``slotted`` counts the rows of the region and months, to size its tasks, and
+the user index and what needs it (``index``, ``tagged``, ``trips`` and the
+schedules) store the tagged stays when first read.
 
 Data movement of the whole chain::
 
@@ -75,8 +76,11 @@ class StayAnalysis:
 
     @cached_property
     def sums(self) -> DataFrame:
-        """Coordinate sums and located rows per user and slot."""
-        return positions.slot_sums(self.scoped, self.pois, self.cfg)
+        """Coordinate sums and located rows per user and slot, in as many tasks as the rows need."""
+        seen = self.observations.filter(positions.in_region(self.cfg) & positions.in_months(self.cfg))
+        rows = seen.count() + positions.region_places(self.pois, self.cfg).count()
+        partitions = positions.user_partitions(rows, seen.sparkSession.sparkContext.defaultParallelism)
+        return positions.slot_sums(self.scoped, self.pois, self.cfg, partitions)
 
     @cached_property
     def slots(self) -> DataFrame:

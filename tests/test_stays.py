@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dwellkit import StayAnalysis, StayConfig
+from dwellkit.operators import positions
 from helpers import A, B, C, pois, sightings
 
 CFG = StayConfig()
@@ -108,3 +109,12 @@ def test_empty_input_keeps_schemas(spark):
 def test_a_sighting_without_place_number_is_nowhere(spark):
     rows = sightings(spark, [(1, "2023-11-01 08:00:00", None)])
     assert StayAnalysis(rows, pois(spark, [(1, None, A)]), StayConfig()).slots.count() == 0
+
+
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(positions, "TASK_ROWS", 100, raising=False)
+    users = range(1, 301)
+    a = analysis(spark, [(u, t(1, f"{hour:02d}:00"), 0) for u in users for hour in range(9)], [(u, 0, A) for u in users])
+    per_task = [r["count"] for r in a.slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2700
+    assert len(per_task) > 20 and max(per_task) < 300
