@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from dwellkit.sources.storage import checkpoint_root, durable, fresh_path
 
-#: After a line break, or after the blank that follows a sentence end.
-_BOUNDARY = r"(?<=\n)|(?<=[.!?]\x20)"
+#: After a line break, or after the blank that follows a sentence end; most places fail the first, cheap test.
+_BOUNDARY = r"(?<=[\n\x20])(?:(?<=\n)|(?<=[.!?]\x20))"
+#: Characters between tokens, and what is shortened to one blank: any of them in a row, or one that is no blank.
+_BLANKS = "\x20\t\n\v\f\r"
+_GAP = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 #: A token with a digit.
 _NUMBER = r"(?<![^\x20])[^\x200-9]*+[0-9][^\x20]*+"
 #: A lookup table is broadcast up to this many rows, and shuffled beyond.
@@ -51,6 +54,14 @@ def split_lines(text: Column) -> Column:
     return F.split(text, _BOUNDARY)
 
 
+def _without_numbers(text: Column, config: TemplateConfig) -> Column:
+    """The text with its numbers as fields, if enough words with letters are fixed."""
+    general = F.regexp_replace(text, _NUMBER, "<*>")
+    fixed = F.regexp_count(general, F.lit(r"\p{L}[^\x20]*"))
+    enough = (fixed >= config.words) & (fixed > F.regexp_count(text, F.lit(_NUMBER)))
+    return F.when(enough, general).otherwise(text)
+
+
 def _parsed(lines: DataFrame, config: TemplateConfig) -> DataFrame:
     """Place of every line in the tree.
 
@@ -58,14 +69,13 @@ def _parsed(lines: DataFrame, config: TemplateConfig) -> DataFrame:
     digit are fields if enough words with letters are fixed.  Lines long enough for
     a word as field also have a ``branch`` and their ``tokens``, joined by blanks.
     """
-    text = F.trim(F.regexp_replace("line", r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*", " "))
-    numbered = text.rlike("[0-9]")
-    general = F.regexp_replace(text, _NUMBER, "<*>")
-    fixed = F.regexp_count(general, F.lit(r"\p{L}[^\x20]*"))
-    enough = (fixed >= config.words) & (fixed > F.regexp_count(text, F.lit(_NUMBER)))
-    parsed = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
-        "doc", "at", F.size(F.split(text, " ")).alias("size"), F.col("line").rlike(r"\p{L}").alias("worded"),
-        F.when(numbered & enough, general).otherwise(text).alias("tokens"))
+    cleaned = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "doc", "at", F.col("line").rlike(r"\p{L}").alias("worded"),
+        F.regexp_replace(F.btrim("line", F.lit(_BLANKS)), _GAP, " ").alias("text"))
+    # applied as a function, the patterns for numbers stay out of the code compiled for every line
+    numbered = F.get(F.transform(F.array("text"), lambda text: _without_numbers(text, config)), F.lit(0))
+    parsed = cleaned.select("doc", "at", "worded", F.size(F.split("text", " ")).alias("size"),
+                            F.when(F.col("text").rlike("[0-9]"), numbered).otherwise(F.col("text")).alias("tokens"))
     long = F.col("worded") & (F.col("size") >= config.field_every)
     return parsed.select("doc", "at", "size", "worded", F.xxhash64("tokens").alias("leaf"),
                          F.when(long, F.xxhash64("size", F.substring_index("tokens", " ", config.lead))).alias("branch"),

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from dwellkit.llm import jobs
 from dwellkit.llm.chat_format import format_conversations, linear_threads, read_loss, read_turns
 from dwellkit.llm.decontamination import benchmark_hits, drop_contaminated_documents
-from dwellkit.llm.line_templates import drop_recurring_lines
+from dwellkit.llm.line_templates import TemplateConfig, _parsed, drop_recurring_lines, split_lines
 from dwellkit.llm.near_duplicates import (NearDuplicateConfig, drop_near_duplicates, least_matches, meeting_groups,
                                           near_duplicate_components)
 from dwellkit.llm.packing import PackingConfig, document_ids, pack_documents, piece_starts
@@ -254,6 +254,20 @@ def test_words_become_fields_of_common_templates(spark):
     assert [r.text for r in rows] == [texts[0], *(a + c for a, c in zip(own[1:], few[1:]))]
 
 
+def test_lines_are_parsed_by_small_code(spark, capsys):
+    text = "\t Item 7  costs\t\t12 coins in\vthe shop. \n\r\n7 8 9\nPlain words\x20\x20only! "
+    lines = documents(spark, [text]).select(F.col("doc_id").alias("doc"), F.posexplode(split_lines(F.col("text"))).alias("at", "line"))
+    parsed = _parsed(lines, TemplateConfig())
+    expected = ["Item <*> costs <*> coins in the shop.", "7 8 9", "Plain words only!"]
+    hashes = spark.createDataFrame([(e,) for e in expected], "e string").select(F.xxhash64("e")).collect()
+    assert [r.leaf for r in parsed.orderBy("at").collect()] == [h[0] for h in hashes]
+    assert [r["size"] for r in parsed.orderBy("at").collect()] == [8, 3, 3]
+    capsys.readouterr()
+    parsed.explain(mode="codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 1000
+
+
 def test_line_dedup_keeps_columns_of_any_name(spark):
     rows = [(1, "the same twenty words " * 6, 5, "a", 7), (2, "the same twenty words " * 6, 6, "b", 8), (None, None, 7, "c", 9)]
     table = spark.createDataFrame(rows, "doc_id int, text string, _doc int, _runs string, doc int")
