@@ -32,6 +32,10 @@ def frequent_day_patterns(tagged: DataFrame, share: float = 0.01) -> DataFrame:
     round: each day keeps the first place where a frequent pattern ends in it, and
     every tag behind that place extends the pattern.  Only extensions of frequent
     patterns can be frequent, so the search ends when none is left.
+
+    The frequent patterns are few however many users there are, so they are sent to the
+    days: most days share the common patterns, and joined by pattern they would all meet
+    in one task.
     """
     days = durable(day_sequences(tagged))
     total = days.agg(F.sum("days")).first()[0] or 0
@@ -50,4 +54,4 @@ def frequent_day_patterns(tagged: DataFrame, share: float = 0.01) -> DataFrame:
         found.append(frequent)
         if frequent.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        ends = grown.join(frequent.select("pattern"), "pattern", "left_semi")
+        ends = grown.join(F.broadcast(frequent.select("pattern")), "pattern", "left_semi")

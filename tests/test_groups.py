@@ -8,6 +8,9 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from dwellkit.operators import patterns
 from dwellkit.operators.areas import activity_areas, anonymous_flows
 from dwellkit.operators.patterns import frequent_day_patterns
 from dwellkit.operators.rhythms import daily_rhythm_groups
@@ -83,6 +86,30 @@ def test_day_patterns_equal_all_subsequences(spark):
     assert {tuple(r) for r in frequent_day_patterns(tagged(spark, rows), 0.1).collect()} == want
 
 
+def test_days_with_the_same_pattern_stay_in_many_tasks(spark, monkeypatch):
+    durable, per_task = patterns.durable, []
+
+    def watched(df):
+        rows = durable(df)
+        if "at" in rows.columns:
+            per_task.append([r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return rows
+
+    monkeypatch.setattr(patterns, "durable", watched)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = [(uid, *stay) for uid in range(400) for stay in ((1, 8, "H_0"), (9, 17, "W_0"))]
+        found = frequent_day_patterns(tagged(spark, rows)).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {tuple(r) for r in found} == {("H_0", 1, 400, 400), ("W_0", 1, 400, 400), ("H_0>W_0", 2, 400, 400)}
+    assert sum(per_task[1]) == 400 and max(per_task[1]) < 200
+
+
 def test_areas_join_busy_neighbours(spark):
     seconds = {(0, 0): 50, (1, 1): 40, (2, 1): 40, (-5, 3): 50, (-5, 9): 40, (9, 9): 39, (0, -1): 1}
     stays = [(k % 3, x, y, s) for k, ((x, y), s) in enumerate(seconds.items())] + [(1, 0, 0, 0)]
